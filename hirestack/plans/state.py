@@ -298,6 +298,7 @@ FROM {customers} p {join} a ON a.customer_id = p.customer_id
 """
 CUSTOMER_STATS_SQL = CUSTOMER_STATS_SQL.replace("{avg}", sql_round_div("a.s", "a.n"))
 CUSTOMER_STATS_REFRESH_SQL = CUSTOMER_STATS_SQL.format(select_from="", customers="customer_profiles", join="LEFT JOIN")
+STREAM_CUSTOMER_STATS_SQL = CUSTOMER_STATS_SQL.format(select_from="", customers="customer_profiles", join="JOIN")
 
 
 def customer_loyalty_nightly(spark: SparkSession, source, write: bool = True) -> DataFrame:
@@ -425,6 +426,9 @@ FROM {base} LEFT JOIN last l ON l.item_id = i.item_id
 LEFT JOIN run r ON r.item_id = i.item_id AND r.rn = l.n
 {where}
 """
+STREAM_STOCK_LEDGER_SQL = STOCK_FINAL_SQL.format(
+    cols="i.item_id, l.n::BIGINT AS movement_count, r.stock::DECIMAL(14,2) AS final_stock",
+    base="inventory_items i", where="WHERE l.n IS NOT NULL")
 STOCK_LEDGER_FINAL_SQL = STOCK_FINAL_SQL.format(
     cols="i.item_id, COALESCE(l.n, 0)::BIGINT AS movement_count, COALESCE(r.stock, 0)::DECIMAL(14,2) AS final_stock, "
          "i.quantity_in_stock AS stored_stock",

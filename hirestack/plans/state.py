@@ -20,7 +20,7 @@ from hirestack.operators.dedup import distinct_copies
 from hirestack.operators.feed import FEED_ORDER, last_change, ordered_feed, transitions
 from hirestack.operators.ledger import final_stock, running_stock
 from hirestack.operators.status_fold import classify, final_status
-from hirestack.session import work_dir
+from hirestack.session import source_key, work_dir
 from hirestack.sources.catalog import tables_of
 from hirestack.sources.sinks import publish
 
@@ -60,7 +60,7 @@ def booking_status_history(spark: SparkSession, source, append: bool = True) ->
     log = status_history(t.booking_changes)
     if not append:
         return log
-    path = work_dir(spark, "history", "booking_status_history")
+    path = work_dir(spark, "history", "booking_status_history", source_key(source))
     try:
         known = spark.read.parquet(path).select("change_id")
         new_rows = log.join(known, "change_id", "left_anti")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -82,3 +83,9 @@ def checkpointed(df):
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
     _checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def source_key(source) -> str:
+    """Short stable key of an input folder, so appended outputs of different inputs stay apart."""
+    base = getattr(source, "base", None) or str(source)
+    return hashlib.md5(base.rstrip("/").encode("utf-8")).hexdigest()[:12]

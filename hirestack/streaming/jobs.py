@@ -44,7 +44,7 @@ def stream_booking_current_state(spark: SparkSession, source, out_root: str | No
     partial; the current row of a booking is the greatest (changed_at, change_id)
     over all partials, so late and repeated rows never overwrite newer ones.
     """
-    out = StreamOutputs(spark, "booking_current_state", out_root)
+    out = StreamOutputs(spark, "booking_current_state", out_root, source)
     feed = table_stream(spark, source_folder(source), "booking_changes", max_files_per_trigger)
 
     def on_batch(df, batch_id):
@@ -71,7 +71,7 @@ SELECT booking_id, status, payment_status, total_amount, changed_at AS updated_a
 # --------------------------------------------------------------------------- per-booking derived state
 
 def _run_booking_state(spark, source, name, out_root, max_files_per_trigger) -> StreamOutputs:
-    out = StreamOutputs(spark, name, out_root)
+    out = StreamOutputs(spark, name, out_root, source)
     feed = table_stream(spark, source_folder(source), "booking_changes", max_files_per_trigger)
 
     def on_batch(df, batch_id):
@@ -140,7 +140,7 @@ def stream_equipment_status(spark: SparkSession, source, out_root: str | None =
 def stream_operator_rating(spark: SparkSession, source, out_root: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Running review count and exact average rating per operator from the review stream."""
-    out = StreamOutputs(spark, "operator_rating", out_root)
+    out = StreamOutputs(spark, "operator_rating", out_root, source)
     reviews = table_stream(spark, source_folder(source), "reviews", max_files_per_trigger)
 
     def on_batch(df, batch_id):
@@ -166,7 +166,7 @@ def stream_daily_region_revenue(spark: SparkSession, source, out_root: str | Non
     partial, so late rows simply lose to newer ones.
     """
     t = tables_of(spark, source)
-    out = StreamOutputs(spark, "daily_region_revenue", out_root)
+    out = StreamOutputs(spark, "daily_region_revenue", out_root, source)
     feed = table_stream(spark, source_folder(source), "booking_changes", max_files_per_trigger)
 
     def on_batch(df, batch_id):
@@ -208,7 +208,7 @@ def stream_positions_dedup_latest(spark: SparkSession, source, out_root: str | N
     history months they fall in (partition-pruned anti join), then appended;
     a replayed batch finds its rows already there and appends nothing.
     """
-    out = StreamOutputs(spark, "positions", out_root)
+    out = StreamOutputs(spark, "positions", out_root, source)
     stream = table_stream(spark, source_folder(source), "operator_positions", max_files_per_trigger)
     history = out.path("history")
 
@@ -281,7 +281,7 @@ def stream_stock_ledger(spark: SparkSession, source, out_root: str | None = None
     order. Movements of items missing from ``inventory_items`` go to a side table.
     """
     t = tables_of(spark, source)
-    out = StreamOutputs(spark, "stock_ledger", out_root)
+    out = StreamOutputs(spark, "stock_ledger", out_root, source)
     moves = table_stream(spark, source_folder(source), "inventory_movements", max_files_per_trigger)
     items = t.inventory_items.select("item_id", F.lit(True).alias("known"))
     tagged = moves.join(items, "item_id", "left").withColumn("known", F.coalesce("known", F.lit(False)))

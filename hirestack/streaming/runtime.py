@@ -9,6 +9,7 @@ after the last committed batch.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +30,14 @@ def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_tri
 class StreamOutputs:
     """Folders of one streaming job: checkpoint plus named per-batch output tables."""
 
-    def __init__(self, spark: SparkSession, name: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, name: str, root: str | None = None, source=None):
         self.spark = spark
-        self.root = root.rstrip("/") if root else work_dir(spark, "streams", name)
+        if root:
+            self.root = root.rstrip("/")
+        else:
+            # one checkpoint per (job, source folder): streams over different inputs never share progress
+            key = hashlib.md5(source_folder(source).encode("utf-8")).hexdigest()[:12] if source is not None else "default"
+            self.root = work_dir(spark, "streams", name, key)
 
     @property
     def checkpoint(self) -> str:

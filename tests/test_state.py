@@ -9,8 +9,8 @@ def test_booking_status_history(spark, sf_dir, duck):
     assert_same_rows(df, duck, state.BOOKING_STATUS_HISTORY_SQL)
     # appending again adds nothing
     state.booking_status_history(spark, sf_dir)
-    from hirestack.session import work_dir
-    hist = spark.read.parquet(work_dir(spark, "history", "booking_status_history"))
+    from hirestack.session import source_key, work_dir
+    hist = spark.read.parquet(work_dir(spark, "history", "booking_status_history", source_key(sf_dir)))
     assert hist.count() == df.count() == hist.select("change_id").distinct().count()
 
 

@@ -91,9 +91,9 @@ def columns(table: str) -> list[str]:
     depth = 0
     token = ""
     for ch in SCHEMAS[table] + ",":
-        if ch == "<":
+        if ch in "<(":
             depth += 1
-        elif ch == ">":
+        elif ch in ">)":
             depth -= 1
         if ch == "," and depth == 0:
             out.append(token.strip().split(" ", 1)[0])

@@ -18,17 +18,18 @@ from hirestack.plans.params import AS_OF
 from hirestack.sources.catalog import tables_of
 
 
-def conflicts(t, date_filter=None) -> DataFrame:
-    """Distinct (equipment_id, event_date, booking_id) held by live bookings."""
+def conflicts(t, date_filter=None, distinct: bool = True) -> DataFrame:
+    """(equipment_id, event_date, booking_id) held by live bookings, distinct unless ``distinct=False``.
+
+    Semi and anti joins ignore repeats, so their callers skip the distinct and its shuffle.
+    """
     b = t.bookings.where(F.col("deleted_at").isNull() & (F.col("status") != "cancelled"))
     if date_filter is not None:
         b = b.where(date_filter)
     lines = t.booking_line_items.select("booking_id", "equipment_id")
-    return (
-        lines.join(b.select("booking_id", "event_date"), "booking_id", "inner")
-        .select("equipment_id", "event_date", "booking_id")
-        .distinct()
-    )
+    held = lines.join(b.select("booking_id", "event_date"), "booking_id", "inner").select(
+        "equipment_id", "event_date", "booking_id")
+    return held.distinct() if distinct else held
 
 
 def check_availability(spark: SparkSession, source, d: dt.date = AS_OF, requests: DataFrame | None = None) -> DataFrame:
@@ -87,7 +88,7 @@ def available_equipment(spark: SparkSession, source, event_date: dt.date = AS_OF
         e = e.where(F.col("region_id") == F.lit(region_id))
     if category_type is not None:
         e = e.where(F.col("category_type") == F.lit(category_type))
-    busy = conflicts(t, F.col("event_date") == F.lit(event_date)).select("equipment_id")
+    busy = conflicts(t, F.col("event_date") == F.lit(event_date), distinct=False).select("equipment_id")
     regions = F.broadcast(t.regions.select("region_id", F.col("name").alias("region_name")))
     return (
         e.join(busy, "equipment_id", "left_anti")

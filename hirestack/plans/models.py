@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirestack.sources.catalog import tables_of
 from hirestack.sources.sinks import publish
-from hirestack.session import work_dir
+from hirestack.session import checkpointed, work_dir
 
 DECIDED = ["completed", "cancelled"]
 NUMERIC_FEATURES = [
@@ -75,7 +75,8 @@ def booking_features(t) -> DataFrame:
 
 
 def risk_pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL_FEATURES]
+    idx = [StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=[f"{c}_i" for c in CATEGORICAL_FEATURES],
+                         handleInvalid="keep")]
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL_FEATURES],
                         outputCols=[f"{c}_v" for c in CATEGORICAL_FEATURES], handleInvalid="keep")
     num = VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="num_raw", handleInvalid="keep")
@@ -90,10 +91,13 @@ def cancellation_risk_model(spark: SparkSession, source) -> DataFrame:
 
     Saves the fitted pipeline and writes the hold-out area under the ROC curve
     to a metrics table. Training data is the decided bookings outside the
-    hashed hold-out fifth.
+    hashed hold-out fifth. The feature rows are checkpointed once: every
+    pipeline stage that fits, the hold-out scoring and the open scoring then
+    read them instead of recomputing the four-table join, and a lost executor
+    recomputes from the checkpoint rather than from the raw tables.
     """
     t = tables_of(spark, source)
-    feats = booking_features(t)
+    feats = checkpointed(booking_features(t))
     decided = feats.where(F.col("status").isin(*DECIDED)).withColumn(
         "label", (F.col("status") == "cancelled").cast("double")).withColumn("holdout", holdout_flag())
     train = decided.where(~F.col("holdout"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hirestack.plans.params import AS_OF
 from hirestack.sources.catalog import tables_of
+from hirestack.operators.lookup import region_names
 
 
 def conflicts(t, date_filter=None, distinct: bool = True) -> DataFrame:
@@ -89,7 +90,7 @@ def available_equipment(spark: SparkSession, source, event_date: dt.date = AS_OF
     if category_type is not None:
         e = e.where(F.col("category_type") == F.lit(category_type))
     busy = conflicts(t, F.col("event_date") == F.lit(event_date), distinct=False).select("equipment_id")
-    regions = F.broadcast(t.regions.select("region_id", F.col("name").alias("region_name")))
+    regions = region_names(t.regions)
     return (
         e.join(busy, "equipment_id", "left_anti")
         .join(regions, "region_id", "left")
@@ -150,7 +151,7 @@ WHERE e.status = 'available' AND e.deleted_at IS NULL
 def available_by_region(spark: SparkSession, source) -> DataFrame:
     """Live equipment counted by region, category and status as stored."""
     t = tables_of(spark, source)
-    regions = F.broadcast(t.regions.select("region_id", F.col("name").alias("region_name")))
+    regions = region_names(t.regions)
     return (
         t.equipment.where(F.col("deleted_at").isNull())
         .groupBy("region_id", "category_type", "status")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hirestack.plans.params import AS_OF
 from hirestack.sources.catalog import tables_of
+from hirestack.operators.lookup import region_names
 
 PRE_DELIVERY = ["confirmed", "scheduled"]
 
@@ -75,7 +76,7 @@ def dispatch_queue(spark: SparkSession, source, as_of: dt.date = AS_OF) -> DataF
     o = t.operator_profiles.select(
         F.col("operator_id").alias("assigned_operator_id"),
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("operator_name"))
-    regions = F.broadcast(t.regions.select("region_id", F.col("name").alias("region_name")))
+    regions = region_names(t.regions)
     scheduled = F.try_to_timestamp(F.concat(F.col("event_date").cast("string"), F.lit(" "), F.col("event_start_time")))
     return (
         b.join(o, "assigned_operator_id", "left").join(regions, "region_id", "left")

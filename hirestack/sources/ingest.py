@@ -12,6 +12,7 @@ from hirestack.functions.enums import BOOKING_STATUS, PAYMENT_STATUS
 from hirestack.session import work_dir
 from hirestack.sources.catalog import tables_of
 from hirestack.sources.schema import SCHEMAS
+from hirestack.operators.lookup import small_lookup
 
 # Declared column defaults of the operational schema (NOW() becomes the load time).
 NOW = "now"
@@ -105,9 +106,9 @@ FROM bookings b
 def resolve_slugs(staged: DataFrame, regions: DataFrame, slug_col: str = "region_slug") -> DataFrame:
     """``staged`` with ``region_id`` looked up by slug (trimmed, lower case); smallest id on a tie, NULL if none.
 
-    The region table is tiny and fixed, so the lookup is a broadcast join after
-    reducing it to one id per normalised slug.
+    The lookup is reduced to one id per normalised slug and broadcast while it
+    stays under the lookup size bound (the region table is tiny and fixed).
     """
     lookup = regions.groupBy(F.lower(F.trim("slug")).alias("__slug")).agg(F.min("region_id").alias("region_id"))
     keyed = staged.withColumn("__slug", F.lower(F.trim(F.col(slug_col))))
-    return keyed.join(F.broadcast(lookup), "__slug", "left").drop("__slug")
+    return keyed.join(small_lookup(lookup), "__slug", "left").drop("__slug")

@@ -47,6 +47,23 @@ def test_similarity_join_equals_brute_force(spark):
     assert got == want
 
 
+def test_similarity_join_with_a_hot_identical_set(spark):
+    # a third of the rows share one set; others overlap it partly or not at all
+    hot = ["ab", "bc", "cd"]
+    rows = [(i, hot) for i in range(0, 60)]
+    rows += [(100 + i, ["ab", "bc", "x%d" % i]) for i in range(60)]
+    rows += [(200 + i, ["q%d" % i, "r%d" % i]) for i in range(60)]
+    df = spark.createDataFrame(rows, "id long, grams array<string>")
+    got = {(r.id_a, r.id_b): r.similarity for r in similarity_self_join(df, 0.3).collect()}
+    want = {}
+    for (i, a), (j, b) in itertools.combinations(sorted(rows), 2):
+        sa, sb = set(a), set(b)
+        if len(sa & sb) * 10 >= len(sa | sb) * 3:
+            want[(i, j)] = len(sa & sb) / len(sa | sb)
+    assert got == want
+    assert sum(1 for v in got.values() if v == 1.0) == 60 * 59 // 2
+
+
 def test_customer_identity_components(spark, sf_dir, duck):
     assert_same_rows(cu.customer_identity_components(spark, sf_dir), duck, cu.CUSTOMER_IDENTITY_COMPONENTS_SQL)
 

@@ -1,35 +1,33 @@
 """Ordered view of the booking change feed.
 
-Rows delivered twice are dropped by ``change_id``; each row then sees the
-previous row of its booking in (changed_at, change_id) order. The dedup and the
-window share one shuffle: rows are hash-partitioned by ``booking_id`` once, and
-both the dedup (keys ``booking_id, change_id``) and the window (partition
-``booking_id``) are satisfied by that partitioning. A booking's feed is small,
-so the per-booking sort is bounded even when customers are skewed.
+Rows delivered twice are dropped by (``booking_id``, ``change_id``), which
+spreads even one booking's copies over all tasks and combines them map-side;
+each row then sees the previous row of its booking in (changed_at, change_id)
+order. The previous row comes from ``with_neighbours``, which range-splits a
+booking with a very long feed instead of ordering it in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FEED_ORDER = ["changed_at", "change_id"]
+from hirestack.operators.neighbours import has_hot_key, with_neighbours
 
+FEED_ORDER = ["changed_at", "change_id"]
 
-def booking_window():
-    return Window.partitionBy("booking_id").orderBy(*FEED_ORDER)
 
+def ordered_feed(changes: DataFrame, split: bool | None = None) -> DataFrame:
+    """Feed rows once each, with ``seq``, ``prev_status`` and ``has_prev`` (an earlier row exists).
 
-def ordered_feed(changes: DataFrame) -> DataFrame:
-    """Feed rows once each, with ``prev_status`` and ``has_prev`` (an earlier row exists)."""
-    w = booking_window()
-    return (
-        changes.repartition("booking_id")
-        .dropDuplicates(["booking_id", "change_id"])
-        .withColumn("seq", F.row_number().over(w))
-        .withColumn("prev_status", F.lag("status").over(w))
-        .withColumn("has_prev", F.col("seq") > 1)
-    )
+    The path of ``with_neighbours`` is chosen from the booking sizes of the
+    stored feed (copies included, an upper bound), which needs no dedup first.
+    """
+    if split is None:
+        split = has_hot_key(changes, "booking_id")
+    once = changes.dropDuplicates(["booking_id", "change_id"])
+    return with_neighbours(once, "booking_id", FEED_ORDER, prev=["status"], split=split).withColumn(
+        "has_prev", F.col("seq") > 1)
 
 
 def transitions(changes: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hirestack.functions.geo import haversine_km
 from hirestack.operators.dedup import distinct_copies
+from hirestack.operators.numbering import number_rows
 from hirestack.sources.catalog import tables_of
 from hirestack.sources.sinks import publish
 
@@ -55,18 +56,19 @@ def operator_position_trail(spark: SparkSession, source, operator_id: int = TRAI
                             start: dt.datetime = TRAIL_START, end: dt.datetime = TRAIL_END) -> DataFrame:
     """One operator's readings in [start, end) once each, numbered in time order.
 
-    The operator and time predicates reach the Parquet scan; only the
-    (small) filtered trail is ordered.
+    The operator and time predicates reach the Parquet scan. The trail is
+    numbered by range partitions (``number_rows``), so even an operator with a
+    large share of all readings is not ordered in one task.
     """
     t = tables_of(spark, source)
     p = t.operator_positions.where(
         (F.col("operator_id") == F.lit(operator_id))
         & (F.col("recorded_at") >= F.lit(start).cast("timestamp"))
         & (F.col("recorded_at") < F.lit(end).cast("timestamp")))
-    p = distinct_copies(p, "position_id")
-    w = Window.partitionBy("operator_id").orderBy("recorded_at", "position_id")
-    return p.select(F.row_number().over(w).cast("int").alias("seq"), "position_id", "latitude", "longitude",
-                    "speed_kmh", "recorded_at").orderBy("seq")
+    p = distinct_copies(p, "position_id").select("position_id", "latitude", "longitude", "speed_kmh", "recorded_at")
+    numbered = number_rows(p, ["recorded_at", "position_id"], start=1)
+    return numbered.select(F.col("seq").cast("int").alias("seq"), "position_id", "latitude", "longitude",
+                           "speed_kmh", "recorded_at").orderBy("seq")
 
 
 OPERATOR_POSITION_TRAIL_SQL = """

@@ -18,6 +18,7 @@ from hirestack.functions.enums import loyalty_tier
 from hirestack.functions.money import money, round2, vat_of
 from hirestack.operators.dedup import distinct_copies
 from hirestack.operators.feed import FEED_ORDER, last_change, ordered_feed, transitions
+from hirestack.operators.neighbours import has_hot_key, with_neighbours
 from hirestack.operators.ledger import final_stock, running_stock
 from hirestack.operators.status_fold import classify, final_status
 from hirestack.session import source_key, work_dir
@@ -88,14 +89,14 @@ def booking_status_dwell(spark: SparkSession, source) -> DataFrame:
     left out.
     """
     t = tables_of(spark, source)
-    from hirestack.operators.feed import booking_window
-    w = booking_window()
-    starts = (
-        ordered_feed(t.booking_changes)
-        .where(~F.col("prev_status").eqNullSafe(F.col("status")) | ~F.col("has_prev"))
-        .withColumn("left_at", F.lead("changed_at").over(w))
-        .where(F.col("left_at").isNotNull())
-    )
+    # a booking has no more stays than stored feed rows, so one size check serves both steps
+    split = has_hot_key(t.booking_changes, "booking_id")
+    firsts = ordered_feed(t.booking_changes, split).where(
+        ~F.col("prev_status").eqNullSafe(F.col("status")) | ~F.col("has_prev")).select(
+        "booking_id", "status", "changed_at", "change_id")
+    starts = with_neighbours(firsts, "booking_id", FEED_ORDER, nxt=["changed_at"], seq="stay",
+                             split=split).withColumnRenamed(
+        "next_changed_at", "left_at").where(F.col("left_at").isNotNull())
     micros = F.unix_micros("left_at") - F.unix_micros("changed_at")
     return starts.select(
         "booking_id", "status", F.col("changed_at").alias("entered_at"), "left_at",

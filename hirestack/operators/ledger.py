@@ -17,6 +17,12 @@ entering chunk K is a short window over the item's chunk summaries:
     X_K = Q_{K-1} + max(S_0, max_{j<K} (C_j - Q_j)),  Q_j = D_1 + ... + D_j.
 
 ``NULL`` stands for minus infinity; ``greatest`` skips it.
+
+When one item's single day passes the row bound of ``with_neighbours``, the
+chunks are range partitions of (item, created_at, movement_id) instead of days:
+they are contiguous in the order too, so the same composition applies, and no
+chunk outgrows a partition. The range-partitioned rows are checkpointed so every
+branch sees the same chunks.
 """
 
 from __future__ import annotations
@@ -24,6 +30,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirestack.operators.neighbours import has_hot_key
+from hirestack.session import checkpointed
+
 UNBOUNDED = Window.unboundedPreceding
 
 
@@ -37,12 +46,22 @@ def movement_effects(movements: DataFrame) -> DataFrame:
         "clamped", mt.isin("stock_out", "write_off", "adjustment"))
 
 
-def _in_chunk(moves: DataFrame) -> DataFrame:
+def _chunked(moves: DataFrame, split: bool | None) -> DataFrame:
+    if split is None:
+        split = has_hot_key(moves, ["item_id", F.to_date("created_at")])
+    if not split:
+        return moves.withColumn("chunk", F.to_date("created_at").cast("string"))
+    n = int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = moves.repartitionByRange(n, "item_id", "created_at", "movement_id")
+    # zero-padded so that the string order of chunks is the partition order
+    return checkpointed(ranged.withColumn("chunk", F.lpad(F.spark_partition_id().cast("string"), 10, "0")))
+
+
+def _in_chunk(moves: DataFrame, split: bool | None = None) -> DataFrame:
     w = (Window.partitionBy("item_id", "chunk").orderBy("created_at", "movement_id")
          .rowsBetween(UNBOUNDED, Window.currentRow))
     return (
-        movement_effects(moves)
-        .withColumn("chunk", F.to_date("created_at"))
+        movement_effects(_chunked(moves, split))
         .withColumn("p", F.sum("d").over(w))
         .withColumn("m", F.min(F.when(F.col("clamped"), F.col("p"))).over(w))
     )
@@ -71,17 +90,17 @@ def _with_opening(df: DataFrame, opening: DataFrame | None) -> DataFrame:
         "S0", F.coalesce(F.col("S0"), F.lit(0)).cast("decimal(22,2)"))
 
 
-def running_stock(moves: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+def running_stock(moves: DataFrame, opening: DataFrame | None = None, split: bool | None = None) -> DataFrame:
     """Every movement with ``stock_after`` (decimal(14,2)), ordered per item by (created_at, movement_id)."""
-    rows = _in_chunk(moves)
+    rows = _in_chunk(moves, split)
     entry = _chunk_entry(rows, opening).select("item_id", "chunk", "entry")
     after = F.greatest(F.col("entry") + F.col("p"), F.col("p") - F.col("m"))
     return rows.join(entry, ["item_id", "chunk"]).withColumn("stock_after", after.cast("decimal(14,2)"))
 
 
-def final_stock(moves: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+def final_stock(moves: DataFrame, opening: DataFrame | None = None, split: bool | None = None) -> DataFrame:
     """Per item with movements: ``final_stock`` after the last one and ``movement_count``."""
-    rows = _in_chunk(moves)
+    rows = _in_chunk(moves, split)
     chunks = _chunk_entry(rows, opening)
     counts = rows.groupBy("item_id").agg(F.count(F.lit(1)).alias("movement_count"))
     final = chunks.groupBy("item_id").agg(

@@ -49,9 +49,11 @@ def with_neighbours(df: DataFrame, key: str, order: list[str], prev: list[str] =
     return _split_neighbours(df, key, order, prev, nxt, seq, partitions)
 
 
-def has_hot_key(df: DataFrame, key: str, max_key_rows: int = MAX_KEY_ROWS) -> bool:
-    """Whether some ``key`` value has more than ``max_key_rows`` rows in ``df`` (a partial aggregate)."""
-    largest = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
+def has_hot_key(df: DataFrame, key, max_key_rows: int = MAX_KEY_ROWS) -> bool:
+    """Whether some value of ``key`` (a column name, a Column or a list of them) has more than
+    ``max_key_rows`` rows in ``df``; a partial aggregate, one small job."""
+    keys = list(key) if isinstance(key, (list, tuple)) else [key]
+    largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
     return (largest or 0) > max_key_rows
 
 

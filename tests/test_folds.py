@@ -2,6 +2,8 @@
 
 import datetime as dt
 import random
+
+import pytest
 from decimal import Decimal
 
 from hirestack.operators.ledger import final_stock, running_stock
@@ -37,7 +39,8 @@ def _random_moves(rnd, n, items):
     return moves
 
 
-def test_running_and_final_stock_match_fold(spark):
+@pytest.mark.parametrize("split", [False, True])   # day chunks, range-partition chunks
+def test_running_and_final_stock_match_fold(spark, split):
     rnd = random.Random(11)
     items = [1, 2, 3, 4]
     for trial in range(3):
@@ -47,9 +50,9 @@ def test_running_and_final_stock_match_fold(spark):
                                           "movement_type string, quantity decimal(12,2)")
         op = spark.createDataFrame(list(opening.items()), "item_id long, opening decimal(12,2)") if opening else None
         want_run, want_final = _fold_stock([(m, i, a, t, q) for m, i, a, t, q in moves], opening)
-        got_run = {r.movement_id: r.stock_after for r in running_stock(df, op).collect()}
+        got_run = {r.movement_id: r.stock_after for r in running_stock(df, op, split).collect()}
         assert got_run == want_run
-        got_final = {r.item_id: r.final_stock for r in final_stock(df, op).collect()}
+        got_final = {r.item_id: r.final_stock for r in final_stock(df, op, split).collect()}
         assert got_final == {i: s for i, s in want_final.items()}
 
 

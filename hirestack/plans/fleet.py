@@ -11,15 +11,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestack.functions.geo import haversine_km
 from hirestack.operators.dedup import distinct_copies
+from hirestack.operators.neighbours import has_hot_key, with_neighbours
 from hirestack.operators.numbering import number_rows
 from hirestack.sources.catalog import tables_of
 from hirestack.sources.sinks import publish
 
+# Order of one operator's readings (position_id breaks ties of equal times).
+POSITION_ORDER = ["recorded_at", "position_id"]
+
 def null_island() -> F.Column:
     """A (0, 0) fix: the device had no position."""
     return (F.col("latitude") == 0) & (F.col("longitude") == 0)
@@ -81,13 +85,21 @@ ORDER BY seq
 
 
 def operator_distance_by_day(spark: SparkSession, source) -> DataFrame:
-    """Readings and haversine kilometres travelled per operator and UTC day ((0,0) fixes dropped)."""
+    """Readings and haversine kilometres travelled per operator and UTC day ((0,0) fixes dropped).
+
+    Each reading is paired with the operator's previous reading; a step counts
+    when both fall on the same day. The pairing comes from ``with_neighbours``,
+    which range-splits an operator with a very long history.
+    """
     t = tables_of(spark, source)
-    p = distinct_copies(t.operator_positions.where(~null_island()), "position_id").withColumn(
-        "day", F.to_date("recorded_at"))
-    w = Window.partitionBy("operator_id", "day").orderBy("recorded_at", "position_id")
-    step = haversine_km(F.lag("latitude").over(w), F.lag("longitude").over(w), F.col("latitude"), F.col("longitude"))
-    return p.withColumn("km", step).groupBy("operator_id", "day").agg(
+    raw = t.operator_positions.where(~null_island())
+    p = distinct_copies(raw, "position_id").select(
+        "operator_id", "position_id", "recorded_at", "latitude", "longitude").withColumn("day", F.to_date("recorded_at"))
+    r = with_neighbours(p, "operator_id", POSITION_ORDER, prev=["latitude", "longitude", "day"],
+                        split=has_hot_key(raw, "operator_id"))
+    step = F.when(F.col("prev_day") == F.col("day"), haversine_km(
+        F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude")))
+    return r.withColumn("km", step).groupBy("operator_id", "day").agg(
         F.count(F.lit(1)).alias("readings"), F.coalesce(F.sum("km"), F.lit(0.0)).alias("distance_km"))
 
 
@@ -105,33 +117,31 @@ FROM s GROUP BY 1, 2
 SESSION_GAP_SECONDS = 30 * 60
 
 
-def trip_sessions(positions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def trip_sessions(positions: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, split: bool | None = None) -> DataFrame:
     """Split each operator's readings into sessions separated by silences longer than ``gap_seconds``.
 
-    Within a day a window over (operator, day) finds gaps; the first reading of
-    a day is compared with the last reading of the operator's previous active
-    day, taken from one summary row per (operator, day). Session numbers are a
-    per-day count of starts plus the running total of earlier days.
+    Every reading gets its position and previous reading within the operator
+    (``with_neighbours``); a reading starts a session when it has no previous
+    reading or the silence before it is too long. Numbering the start rows the
+    same way gives the session number, and each start's successor gives the
+    session's end (the reading before the next start) and its row count (the
+    difference of positions), so no step orders one operator's readings in one task.
     """
-    p = distinct_copies(positions, "position_id").select("operator_id", "position_id", "recorded_at").withColumn(
-        "day", F.to_date("recorded_at"))
-    w = Window.partitionBy("operator_id", "day").orderBy("recorded_at", "position_id")
-    p = p.withColumn("prev_at", F.lag("recorded_at").over(w)).withColumn("rn", F.row_number().over(w))
-    days = p.groupBy("operator_id", "day").agg(F.max("recorded_at").alias("day_last"))
-    wd = Window.partitionBy("operator_id").orderBy("day")
-    days = days.withColumn("prev_day_last", F.lag("day_last").over(wd))
-    p = p.join(days.select("operator_id", "day", "prev_day_last"), ["operator_id", "day"])
-    prev = F.when(F.col("rn") == 1, F.col("prev_day_last")).otherwise(F.col("prev_at"))
-    gap = F.unix_micros("recorded_at") - F.unix_micros(prev)
-    p = p.withColumn("starts", (prev.isNull() | (gap > F.lit(gap_seconds * 1_000_000))).cast("int"))
-    p = p.withColumn("local_no", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    per_day = p.groupBy("operator_id", "day").agg(F.sum("starts").alias("day_starts"))
-    per_day = per_day.withColumn("offset", F.coalesce(
-        F.sum("day_starts").over(wd.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    p = p.join(per_day.select("operator_id", "day", "offset"), ["operator_id", "day"])
-    return p.groupBy("operator_id", (F.col("offset") + F.col("local_no")).cast("int").alias("session_no")).agg(
-        F.min("recorded_at").alias("started_at"), F.max("recorded_at").alias("ended_at"),
-        F.count(F.lit(1)).alias("readings"))
+    if split is None:
+        split = has_hot_key(positions, "operator_id")
+    p = distinct_copies(positions, "position_id").select("operator_id", "position_id", "recorded_at")
+    r = with_neighbours(p, "operator_id", POSITION_ORDER, prev=["recorded_at"], split=split)
+    gap = F.unix_micros("recorded_at") - F.unix_micros("prev_recorded_at")
+    starts = r.where(F.col("prev_recorded_at").isNull() | (gap > F.lit(gap_seconds * 1_000_000))).select(
+        "operator_id", "position_id", "recorded_at", F.col("seq").alias("start_seq"),
+        F.col("prev_recorded_at").alias("before_at"))
+    s = with_neighbours(starts, "operator_id", POSITION_ORDER, nxt=["start_seq", "before_at"], seq="session_no",
+                        split=split)
+    totals = p.groupBy("operator_id").agg(F.count(F.lit(1)).alias("total"), F.max("recorded_at").alias("last_at"))
+    return s.join(totals, "operator_id").select(
+        "operator_id", F.col("session_no").cast("int").alias("session_no"), F.col("recorded_at").alias("started_at"),
+        F.coalesce("next_before_at", "last_at").alias("ended_at"),
+        (F.coalesce(F.col("next_start_seq"), F.col("total") + 1) - F.col("start_seq")).cast("bigint").alias("readings"))
 
 
 def operator_trip_sessions(spark: SparkSession, source) -> DataFrame:

@@ -4,7 +4,9 @@ Entities link through shared keys. The graph is kept bipartite (entity - key)
 instead of expanding every group of entities sharing a key into all pairs, so a
 key held by millions of entities costs millions of edges, not their square.
 Each round takes the minimum label over each key's entities, then over each
-entity's keys; both are grouped aggregates that combine map-side. The labels
+entity's keys; both are grouped aggregates that combine map-side. Each round
+then jumps every label to its label's label (an entity of the same component),
+so a long chain converges in about log-many rounds, not one round per link. The labels
 are checkpointed every round, which cuts the lineage and lets a lost executor
 recompute only the last round. Rounds stop when no label changes.
 """
@@ -25,10 +27,14 @@ def connected_components(entities: DataFrame, edges: DataFrame, max_rounds: int
     for _ in range(max_rounds):
         key_min = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("k_label"))
         via_keys = edges.join(key_min, "key").groupBy("id").agg(F.min("k_label").alias("new_label"))
-        new = labels.join(via_keys, "id", "left").select(
+        prop = labels.join(via_keys, "id", "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"),
-            (F.col("new_label") < F.col("label")).alias("moved"))
-        new = checkpointed(new)
+            F.col("label").alias("old"))
+        # pointer jump: a label is an entity of the same component, so its own label may be taken too
+        hop = prop.select(F.col("id").alias("label"), F.col("label").alias("hop"))
+        new = prop.join(hop, "label", "left").select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"), "old")
+        new = checkpointed(new.withColumn("moved", F.col("label") < F.col("old")))
         moved = new.where("moved").limit(1).count()
         labels = new.select("id", "label")
         if moved == 0:

@@ -76,3 +76,36 @@ def test_components_chain(spark):
                                    (5, "k4"), (6, "k4")], "id long, key string")
     got = {r.id: r.component for r in connected_components(ents, edges).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 5, 7: 7}
+
+
+def test_components_long_chain_and_random_graph_match_union_find(spark):
+    from hirestack.operators.components import connected_components
+    rnd = random.Random(5)
+    n = 400
+    # a 250-link chain (more links than the round limit) plus random sparse links among the rest
+    edges = [(i, f"c{i}") for i in range(1, 251)] + [(i + 1, f"c{i}") for i in range(1, 251)]
+    for k in range(120):
+        a, b = rnd.randint(252, n), rnd.randint(252, n)
+        edges += [(a, f"r{k}"), (b, f"r{k}")]
+    parent = list(range(n + 1))
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_key = {}
+    for i, k in edges:
+        by_key.setdefault(k, []).append(i)
+    for ids in by_key.values():
+        for other in ids[1:]:
+            ra, rb = find(ids[0]), find(other)
+            parent[max(ra, rb)] = min(ra, rb)
+    want = {}
+    for i in range(1, n + 1):
+        want[i] = min(j for j in range(1, n + 1) if find(j) == find(i))
+    ents = spark.createDataFrame([(i,) for i in range(1, n + 1)], "id long")
+    got = {r.id: r.component for r in
+           connected_components(ents, spark.createDataFrame(edges, "id long, key string"), max_rounds=60).collect()}
+    assert got == want

@@ -175,6 +175,7 @@ def positions_history_sink(spark: SparkSession, source) -> DataFrame:
     t = tables_of(spark, source)
     hist = positions_history(t.operator_positions)
     written = publish(hist.repartition("year_month"), "history", "operator_positions", partition_by=["year_month"])
+    # one row per calendar month present: bounded by the calendar, safe to broadcast
     months = hist.select("year_month").distinct()
     return written.join(F.broadcast(months), "year_month", "left_semi").select(*hist.columns)
 

@@ -1,10 +1,12 @@
 """Ordered view of the booking change feed.
 
-Rows delivered twice are dropped by (``booking_id``, ``change_id``), which
-spreads even one booking's copies over all tasks and combines them map-side;
-each row then sees the previous row of its booking in (changed_at, change_id)
-order. The previous row comes from ``with_neighbours``, which range-splits a
-booking with a very long feed instead of ordering it in one task.
+Rows delivered twice are dropped by (``booking_id``, ``change_id``). Without
+a hot booking the rows are hash-partitioned by ``booking_id`` once and that
+shuffle serves both the dedup and the window; with one, the dedup spreads the
+booking's copies over all tasks and combines them map-side. Each row then
+sees the previous row of its booking in (changed_at, change_id) order. The
+previous row comes from ``with_neighbours``, which range-splits a booking with
+a very long feed instead of ordering it in one task.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ def ordered_feed(changes: DataFrame, split: bool | None = None) -> DataFrame:
     """
     if split is None:
         split = has_hot_key(changes, "booking_id")
-    once = changes.dropDuplicates(["booking_id", "change_id"])
+    # without a hot booking, one shuffle by booking serves both the dedup and the window
+    spread = changes if split else changes.repartition("booking_id")
+    once = spread.dropDuplicates(["booking_id", "change_id"])
     return with_neighbours(once, "booking_id", FEED_ORDER, prev=["status"], split=split).withColumn(
         "has_prev", F.col("seq") > 1)
 

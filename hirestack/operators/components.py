@@ -1,14 +1,10 @@
-"""Connected components of an entity-key graph by iterative min-label propagation.
-
-Entities link through shared keys. The graph is kept bipartite (entity - key)
-instead of expanding every group of entities sharing a key into all pairs, so a
-key held by millions of entities costs millions of edges, not their square.
-Each round takes the minimum label over each key's entities, then over each
-entity's keys; both are grouped aggregates that combine map-side. Each round
-then jumps every label to its label's label (an entity of the same component),
-so a long chain converges in about log-many rounds, not one round per link. The labels
-are checkpointed every round, which cuts the lineage and lets a lost executor
-recompute only the last round. Rounds stop when no label changes.
+"""Connected components by alternating star steps.
+
+Every round rewires each link to a smaller member of its component. The large step sends a node's larger
+neighbours to its smallest neighbour; the small step does the same for the smaller ones. Components turn into
+stars around their smallest member in a number of rounds that grows with the logarithm of their size, however
+their members are numbered. A round is a few grouped minima and joins, and the number of links never grows. Each round's links are
+checkpointed, so a lost executor costs that round at most. Rounds end when nothing changes.
 """
 
 from __future__ import annotations
@@ -19,24 +15,39 @@ from pyspark.sql import functions as F
 from hirestack.session import checkpointed
 
 
-def connected_components(entities: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``entities``: (id); ``edges``: (id, key). Returns (id, component) with component = min id."""
-    edges = edges.select("id", "key").distinct()
-    edges = checkpointed(edges)
-    labels = checkpointed(entities.select("id", F.col("id").alias("label")).distinct())
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("k_label"))
-        via_keys = edges.join(key_min, "key").groupBy("id").agg(F.min("k_label").alias("new_label"))
-        prop = labels.join(via_keys, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label"))).alias("label"),
-            F.col("label").alias("old"))
-        # pointer jump: a label is an entity of the same component, so its own label may be taken too
-        hop = prop.select(F.col("id").alias("label"), F.col("label").alias("hop"))
-        new = prop.join(hop, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"), "old")
-        new = checkpointed(new.withColumn("moved", F.col("label") < F.col("old")))
-        moved = new.where("moved").limit(1).count()
-        labels = new.select("id", "label")
-        if moved == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def _mark(links: DataFrame) -> tuple:
+    """Number and combined hash of the links; equal for equal sets."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """``links``: (a, b), in any order and repeated at will. Returns (id, component) of every linked node.
+
+    The component is its smallest member. Links with a null end and links of a node with itself count for nothing.
+    """
+    links = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("a IS NOT NULL AND b IS NOT NULL AND high != low")
+    links = checkpointed(links.distinct())
+    mark = _mark(links)
+    while mark[0]:
+        to_low = links.groupBy("high").agg(F.min("low").alias("target"))
+        large = links.join(to_low.withColumnRenamed("high", "low"), "low", "left").select("high", F.coalesce("target", "low").alias("low"))
+        large = large.union(to_low.select("high", F.col("target").alias("low"))).distinct()
+        least = large.groupBy("high").agg(F.min("low").alias("target"))
+        small = large.join(least, "high").where("low != target").select(F.col("low").alias("high"), F.col("target").alias("low"))
+        links = checkpointed(small.union(least.select("high", F.col("target").alias("low"))).distinct())
+        before, mark = mark, _mark(links)
+        if mark == before:
+            break
+    stars = links.select(F.col("high").alias("id"), F.col("low").alias("component"))
+    return stars.union(links.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct())
+
+
+def connected_components(entities: DataFrame, edges: DataFrame) -> DataFrame:
+    """``entities``: (id); ``edges``: (id, key); a shared key links entities. Returns (id, component) of all entities.
+
+    Each key links its entities to the smallest of them, so a key held by millions costs millions of links, not their square.
+    """
+    edges = edges.select("id", "key").where("key IS NOT NULL")
+    links = edges.join(edges.groupBy("key").agg(F.min("id").alias("b")), "key").select(F.col("id").alias("a"), "b")
+    found = linked_components(links)
+    return entities.select("id").distinct().join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))

@@ -82,7 +82,7 @@ def test_components_long_chain_and_random_graph_match_union_find(spark):
     from hirestack.operators.components import connected_components
     rnd = random.Random(5)
     n = 400
-    # a 250-link chain (more links than the round limit) plus random sparse links among the rest
+    # a 250-link chain plus random sparse links among the rest
     edges = [(i, f"c{i}") for i in range(1, 251)] + [(i + 1, f"c{i}") for i in range(1, 251)]
     for k in range(120):
         a, b = rnd.randint(252, n), rnd.randint(252, n)
@@ -107,5 +107,14 @@ def test_components_long_chain_and_random_graph_match_union_find(spark):
         want[i] = min(j for j in range(1, n + 1) if find(j) == find(i))
     ents = spark.createDataFrame([(i,) for i in range(1, n + 1)], "id long")
     got = {r.id: r.component for r in
-           connected_components(ents, spark.createDataFrame(edges, "id long, key string"), max_rounds=60).collect()}
+           connected_components(ents, spark.createDataFrame(edges, "id long, key string")).collect()}
     assert got == want
+
+
+def test_components_of_a_long_chain_with_shuffled_ids(spark):
+    from hirestack.operators.components import linked_components
+    ids = list(range(3000))
+    random.Random(7).shuffle(ids)
+    links = [*zip(ids, ids[1:]), (5000, 5001), (5001, 5000), (6000, 6000), (None, 1)]
+    got = {r.id: r.component for r in linked_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {**{i: 0 for i in ids}, 5000: 5000, 5001: 5000}

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestack.llm.text import steady_sample
+from hirestack.llm.text import local_roots, steady_sample
 from hirestack.operators.components import linked_components
 from hirestack.session import checkpointed
 
@@ -86,19 +86,6 @@ def unit_vectors(embedding: Column) -> Column:
     return unit(embedding)
 
 
-def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Smallest member of each one's component, given links between members 0 to ``size``."""
-    root = np.arange(size)
-    while True:
-        least = np.minimum(root[a], root[b])
-        before = root.copy()
-        for end in (root[a], root[b], a, b):
-            np.minimum.at(root, end, least)
-        root = root[root]
-        if (root == before).all():
-            return root
-
-
 def _compare(rows: pa.Table, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """For the members of a cell: how many vectors they link with that no earlier table or cell counts, and their root."""
     vectors = np.frombuffer(b"".join(rows["unit"].to_pylist()), np.float64).reshape(len(rows), -1)
@@ -114,7 +101,7 @@ def _compare(rows: pa.Table, cosine: float) -> tuple[np.ndarray, np.ndarray]:
         new = ~(chunks[a, :table] == chunks[b, :table]).any(1)
         counts += np.bincount(a[new], copies[b[new]], len(rows)).astype(np.int64) + np.bincount(b[new], copies[a[new]], len(rows)).astype(np.int64)
         links.append((a, b))
-    return counts, _roots(len(rows), *(np.concatenate([x[k] for x in links] or [np.zeros(0, np.int64)]) for k in (0, 1)))
+    return counts, local_roots(len(rows), *(np.concatenate([x[k] for x in links] or [np.zeros(0, np.int64)]) for k in (0, 1)))
 
 
 def embedding_links(spark: SparkSession, vectors: DataFrame, cosine: float = COSINE) -> DataFrame:

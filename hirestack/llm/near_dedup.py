@@ -4,11 +4,10 @@ Texts are sets of shingles of five words, weighted by how often they occur in th
 the corpus. Improved consistent weighted sampling draws shingles so that two texts draw the same one with a chance
 equal to their weighted Jaccard similarity. Draws are banded; texts that share a band are candidates.
 
-Equal texts are one node throughout. In each band the nodes are compared with the smallest one, the pivot, so a
-group of any size costs one comparison a member. A link between two members that the pivot does not
-settle can only exist if their distances to the pivot differ by no more than the allowed distance, since the weighted
-Jaccard distance is a metric; exactly these pairs are compared in a second step. So every pair of a band that is
-similar enough ends in one class.
+Equal texts are one node throughout. In each band the nodes are compared with a pivot, the one that shares most bands with others, so a
+group of any size costs one comparison a member. Members that are too far from the pivot may still be
+close to each other or to a nearer member; these are compared among themselves by matrix products, in parts. So every pair of a band
+that is similar enough ends in one class.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestack.llm.text import mix, row_words, shingles
+from hirestack.llm.text import local_roots, mix, row_words, shingles
 from hirestack.operators.components import linked_components
 from hirestack.session import checkpointed
 
@@ -31,6 +30,8 @@ BANDS = 10
 DRAWS = 4
 RARITY_BUCKETS = 1 << 18
 LEAST_RARITY = 0.7
+PART = 1024
+COLUMNS = 2048
 _DICE = 1 << 16
 
 
@@ -160,8 +161,12 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: float
     nodes = checkpointed(marked.groupBy("copy").agg(F.min("doc_id").alias("doc_id"), *bands))
 
     keys = nodes.select("copy", F.posexplode(F.array(*(f"b{k}" for k in range(BANDS)))).alias("band", "mark")).where("mark != 0")
-    pivots = keys.groupBy("band", "mark").agg(F.min("copy").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = checkpointed(keys.join(pivots, ["band", "mark"]))
+    sizes = keys.groupBy("band", "mark").agg(F.count("*").alias("n")).where("n > 1")
+    shared = checkpointed(keys.join(sizes, ["band", "mark"]))
+    company = shared.groupBy("copy").agg(F.sum("n").alias("company"))
+    shared = shared.drop("n").join(company, "copy")
+    pivots = shared.groupBy("band", "mark").agg(F.max_by("copy", F.struct("company", "copy")).alias("pivot"))
+    members = checkpointed(shared.drop("company").join(pivots, ["band", "mark"]))
     pairs = checkpointed(members.where("copy != pivot").select(F.col("copy").alias("a"), F.col("pivot").alias("b")).distinct())
 
     needed = pairs.select(F.col("a").alias("copy")).union(pairs.select(F.col("b").alias("copy"))).distinct().join(nodes.select("copy", "doc_id"), "copy")
@@ -172,11 +177,9 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: float
     links = measured.where(F.col("distance") <= furthest).select("a", "b")
     classes = linked_components(links)
 
-    rest = _unsettled(members, measured, classes, furthest)
-    if not rest.isEmpty():
-        more = _distances(rest, sets, rarity).where(F.col("distance") <= furthest).select("a", "b")
-        if not more.isEmpty():
-            classes = linked_components(links.union(more))
+    more = _links_beside_pivots(members, measured, classes, sets, rarity, furthest)
+    if not more.isEmpty():
+        classes = linked_components(links.union(more))
 
     placed = nodes.select("copy", "doc_id").join(classes.withColumnRenamed("id", "copy"), "copy", "left").withColumn("component", F.coalesce("component", "copy"))
     least = placed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
@@ -184,17 +187,61 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: float
     return documents.select("doc_id", copy.alias("copy")).join(named, "copy").select("doc_id", "copy", "class_id")
 
 
-def _unsettled(members: DataFrame, measured: DataFrame, classes: DataFrame, furthest: float) -> DataFrame:
-    """Pairs (a, b) of one band and different classes that the distances to their pivot don't rule out."""
+def _links_beside_pivots(members: DataFrame, measured: DataFrame, classes: DataFrame, sets: DataFrame, rarity: Broadcast, furthest: float) -> DataFrame:
+    """Links (a, b) within bands that hold more than one class, where at least one end is too far from the pivot.
+
+    The far members of a band, and the near ones that the distances to the pivot don't rule out, are dealt out in parts; each task
+    compares two parts and returns one link a member.
+    """
     away = measured.withColumnsRenamed({"a": "copy", "b": "pivot"})
-    known = members.join(away, ["copy", "pivot"], "left").na.fill(0.0, ["distance"])
+    known = members.where("copy != pivot").join(away, ["copy", "pivot"])
     known = known.join(classes.withColumnRenamed("id", "copy"), "copy", "left").withColumn("class", F.coalesce("component", "copy"))
-    mixed = known.groupBy("band", "mark").agg((F.min("class") != F.max("class")).alias("mixed"), F.count("*").alias("n")).where("mixed AND n > 2").select("band", "mark")
-    known = known.join(mixed, ["band", "mark"]).where("copy != pivot").select("band", "mark", "copy", "class", "distance", F.floor(F.col("distance") / furthest).alias("ring"))
-    near = known.select("band", "mark", F.explode(F.array(F.col("ring"), F.col("ring") + 1)).alias("ring"), *(F.col(c).alias(f"near_{c}") for c in ("copy", "class", "distance", "ring")))
-    pairs = known.join(near, ["band", "mark", "ring"]).where("class != near_class AND (ring > near_ring OR copy < near_copy)")
-    pairs = pairs.where(F.abs(F.col("distance") - F.col("near_distance")) <= furthest)
-    return checkpointed(pairs.select(F.least("copy", "near_copy").alias("a"), F.greatest("copy", "near_copy").alias("b")).distinct())
+    far = F.col("distance") > furthest
+    count = lambda which: F.ceil(F.count_if(which) / PART).cast("int")
+    bands = known.groupBy("band", "mark").agg(
+        (F.min("class") != F.max("class")).alias("mixed"), F.min(F.when(far, F.col("distance"))).alias("reach"), count(far).alias("far_parts"), count(~far).alias("near_parts")
+    )
+    known = known.join(bands.where("mixed AND far_parts > 0"), ["band", "mark"]).where(F.col("distance") >= F.col("reach") - furthest)
+    part, last = F.expr("cast(pmod(xxhash64(copy), if(distance > reach - 1e-12, far_parts, near_parts)) as int)"), F.col("far_parts") - 1
+    cell = lambda low, high, near: F.struct(low.alias("low"), high.alias("high"), F.lit(near).alias("near"))
+    with_far = F.transform(F.sequence(F.lit(0), last), lambda other: cell(F.least("part", other), F.greatest("part", other), False))
+    with_near = F.transform(F.expr("if(near_parts > 0, sequence(0, near_parts - 1), array())"), lambda other: cell(F.col("part"), other, True))
+    from_near = F.transform(F.sequence(F.lit(0), last), lambda other: cell(other, F.col("part"), True))
+    dealt = known.withColumn("far", far).withColumn("part", part).withColumn("cell", F.explode(F.when(F.col("far"), F.concat(with_far, with_near)).otherwise(from_near)))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        part, is_far = rows["part"].to_numpy(), rows["far"].to_numpy()
+        low, high, near = (rows[name][0].as_py() for name in ("low", "high", "near"))
+        left = np.flatnonzero(is_far & (part == low))
+        right = np.flatnonzero(~is_far & (part == high) if near else is_far & (part == high))
+        found = [np.frombuffer(x.as_buffer(), np.uint32) for x in rows["elements"].combine_chunks()]
+        a, b = close_pairs([found[i] for i in left], [found[i] for i in right], rarity.value, furthest)
+        roots = local_roots(len(rows), left[a], right[b])
+        moved = np.flatnonzero(roots != np.arange(len(rows)))
+        return pa.table({"a": rows["copy"].take(moved), "b": rows["copy"].take(roots[moved])})
+
+    cells = dealt.select("band", "mark", "copy", "far", "part", "cell.*").join(sets, "copy")
+    return checkpointed(cells.groupBy("band", "mark", "low", "high", "near").applyInArrow(compare, "a binary, b binary").distinct())
+
+
+def close_pairs(left: list[np.ndarray], right: list[np.ndarray], rarity: np.ndarray, furthest: float) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the ``left`` and ``right`` sets whose weighted Jaccard distance is at most ``furthest``, by matrix products."""
+    if not left or not right:
+        return np.zeros((2, 0), np.int64)
+    flat, sizes = np.concatenate(left + right), [len(x) for x in left + right]
+    owner, weight = np.repeat(np.arange(len(sizes)), sizes), rarity[flat & np.uint32(RARITY_BUCKETS - 1)].astype(np.float64)
+    total = np.bincount(owner, weight, len(sizes))
+    _, column, uses = np.unique(flat, return_inverse=True, return_counts=True)
+    column = np.where(uses > 1, np.cumsum(uses > 1) - 1, -1)[column]
+    order = np.argsort(column, kind="stable")
+    owner, weight, column = owner[order], np.sqrt(weight[order]), column[order]
+    shared, n = np.zeros((len(left), len(right))), len(left)
+    for first in range(0, int(column[-1]) + 1, COLUMNS):
+        begin, end = np.searchsorted(column, [first, first + COLUMNS])
+        table = np.zeros((len(sizes), int(column[end - 1]) - first + 1))
+        table[owner[begin:end], column[begin:end] - first] = weight[begin:end]
+        shared += table[:n] @ table[n:].T
+    return np.nonzero(shared >= (1 - furthest) * (total[:n, None] + total[None, n:] - shared))
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

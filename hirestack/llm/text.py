@@ -105,3 +105,16 @@ def list_array(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
 def steady_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """At most ``size`` rows, always the same: those whose hashed key is smallest."""
     return rows.orderBy(F.xxhash64(F.col(key)), F.col(key)).limit(size)
+
+
+def local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Smallest member of each one's component, given links between members 0 to ``size``."""
+    root = np.arange(size)
+    while True:
+        least = np.minimum(root[a], root[b])
+        before = root.copy()
+        for end in (root[a], root[b], a, b):
+            np.minimum.at(root, end, least)
+        root = root[root]
+        if (root == before).all():
+            return root

@@ -12,6 +12,7 @@ from __future__ import annotations
 import codecs
 import os
 from base64 import b64decode
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from hirestack.llm.pieces import SPLIT_PATTERN, PieceEncoder
 from hirestack.llm.text import list_array
 
-MAX_STATES = 1 << 18
+MAX_STATES = 1 << 17
 RANK_FILE = "byte_bpe_50k.tiktoken"
 DECODE_STEP = 1 << 14
 
@@ -120,12 +121,6 @@ class StreamDecoder:
         return self.characters.decode(b"".join(map(self.tokens.__getitem__, ids)), final)
 
 
-@lru_cache(2)
-def _encoder(ranks: bytes, pattern: str) -> PieceEncoder:
-    machine = Transducer(parse_ranks(ranks))
-    return PieceEncoder(lambda piece: machine.encode(piece.encode()), pattern)
-
-
 @lru_cache(2)
 def _tokens(ranks: bytes) -> list[bytes]:
     found = parse_ranks(ranks)
@@ -152,8 +147,11 @@ class ByteBpe:
         ranks, pattern = self.ranks, self.pattern
 
         @F.arrow_udf("array<int>")
-        def ids(texts: pa.Array) -> pa.Array:
-            return list_array(_encoder(ranks.value, pattern).column(texts), pa.int32())
+        def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            machine = Transducer(parse_ranks(ranks.value))
+            encoder = PieceEncoder(lambda piece: machine.encode(piece.encode()), pattern)
+            for texts in batches:
+                yield list_array(list(encoder.column(texts)), pa.int32())
 
         return ids(text)
 

@@ -88,7 +88,7 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, landmarks: int = LANDMARKS) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang): ``per_language`` texts a language at most, chosen by hashed id.
 
-    Rows without a text or language teach nothing. Without any labelled row a ValueError is raised.
+    Rows without a text or language teach nothing. A model without any labelled row answers ``und`` to every text.
     """
 
     @F.arrow_udf("array<int>")
@@ -100,7 +100,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGU
     chosen = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
     rows = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select(F.xxhash64("doc_id").alias("at"), "lang", grams("text").alias("grams")).toArrow()
     if not len(rows):
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32))
     rows = rows.sort_by("at")
     languages = sorted(set(rows["lang"].to_pylist()))
     sets = [np.asarray(x.values) for x in rows["grams"]]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,21 +13,47 @@ import regex
 
 # The split rule of the public byte-level vocabularies: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_PIECES = 1 << 17
+KEPT_PIECES = 1 << 17
 LONGEST_KEPT = 64
 
 
+def _character_class(wanted: Callable[[str], bool]) -> str:
+    found = [c for c in map(chr, range(0x110000)) if wanted(c)]
+    known = set(found)
+    starts = (c for c in found if chr(ord(c) - 1) not in known)
+    ends = (c for c in found if c == "\U0010ffff" or chr(ord(c) + 1) not in known)
+    return "[" + "".join(f"{a}-{b}" for a, b in zip(starts, ends)) + "]"
+
+
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """All matches of ``pattern``, by the standard library's faster matching where it means the same.
+
+    Its classes differ from the Unicode ones for numbers that are no decimal digits and for the separators 1C to 1F only.
+    """
+    plain = pattern.replace(r"[^\s\p{L}\p{N}]", r"(?:[^\s\w]|_)").replace(r"\p{L}", r"[^\W\d_]").replace(r"\p{N}", r"\d")
+    fast, exact = re.compile(plain).findall, regex.compile(pattern).findall
+    differs = re.compile(_character_class(lambda c: unicodedata.category(c) in ("Nl", "No") or "\x1c" <= c <= "\x1f")).search
+    return lambda text: exact(text) if differs(text) else fast(text)
+
+
 class PieceIds(dict):
-    """Piece to packed 32-bit ids. Forgets everything when full; long pieces are not kept."""
+    """Piece to packed 32-bit ids, encoded when first asked for.
+
+    Up to ``KEPT_PIECES`` recent pieces are kept, and as many before them, so that a piece in steady use is never
+    forgotten; long pieces are not kept.
+    """
 
     def __init__(self, encode: Callable[[str], Iterable[int]]):
         super().__init__()
-        self.encode = encode
+        self.encode, self.older = encode, {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("i", self.encode(piece)).tobytes()
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = array("i", self.encode(piece)).tobytes()
         if len(piece) <= LONGEST_KEPT:
-            if len(self) >= MAX_PIECES:
+            if len(self) >= KEPT_PIECES:
+                self.older = dict(self)
                 self.clear()
             self[piece] = ids
         return ids
@@ -35,11 +63,9 @@ class PieceEncoder:
     """Token ids of whole texts from an encoder of single pieces."""
 
     def __init__(self, encode: Callable[[str], Iterable[int]], pattern: str = SPLIT_PATTERN):
-        self.split = regex.compile(pattern).findall
-        self.ids = PieceIds(encode)
-
-    def text(self, text: str | None) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.ids.__getitem__, self.split(text or ""))), np.int32)
+        self.split, self.ids = splitter(pattern), PieceIds(encode)
 
-    def column(self, texts: pa.Array) -> list[np.ndarray]:
-        return [self.text(x.as_py()) for x in texts]
+    def column(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of each text; a null text has none."""
+        for text in texts:
+            yield np.frombuffer(b"".join(map(self.ids.__getitem__, self.split(text.as_py() or ""))), np.int32)

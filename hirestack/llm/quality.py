@@ -98,7 +98,7 @@ def _leading(matrix: np.ndarray, dimensions: int) -> np.ndarray:
 def fit_quality_model(labelled: DataFrame) -> QualityModel:
     """Learn from ``labelled`` (doc_id, text, quality 0/1), all of which the driver and every worker hold.
 
-    Bound the rows before. Rows with a null label or text teach nothing; without any row a ValueError is raised.
+    Bound the rows before. Rows with a null label or text teach nothing; without any row every text scores 0.5.
     """
 
     @F.arrow_udf("binary")
@@ -107,7 +107,7 @@ def fit_quality_model(labelled: DataFrame) -> QualityModel:
 
     rows = labelled.dropna(subset=["text", "quality"]).select(F.xxhash64("doc_id").alias("at"), counts("text").alias("terms"), "quality").toArrow().sort_by("at")
     if not len(rows):
-        raise ValueError("no labelled text to learn quality from")
+        return QualityModel(np.ones(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((1, 1), np.float32), np.array([0.5]))
     matrix = np.frombuffer(b"".join(rows["terms"].to_pylist()), "<u2").reshape(-1, TERMS)
     rarity = (np.log((1 + len(matrix)) / (1 + (matrix > 0).sum(0))) + 0.1).astype(np.float32)
     model = QualityModel(rarity, _leading(QualityModel.weigh(matrix, rarity), DIMENSIONS), np.zeros(0), rows["quality"].to_numpy().astype(np.float64))

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -75,14 +74,13 @@ def unpack_ids(starts: list[int], blocks: bytes, begin: int = 0, end: int | None
     return np.concatenate([*found, np.zeros(0, np.uint32)])[begin - skipped : None if end is None else end - skipped].astype(np.uint32)
 
 
-@lru_cache(2)
 def _encoder(tokenizer: str, pattern: str) -> PieceEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer)
     model.encode_special_tokens = True
-    return PieceEncoder(lambda piece: model.encode(piece, add_special_tokens=False).ids, pattern)
+    return PieceEncoder(lambda piece: model.encode_batch_fast([piece], add_special_tokens=False)[0].ids, pattern)
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, parts: int | None = None, pattern: str = SPLIT_PATTERN) -> None:
@@ -107,9 +105,9 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int =
             return pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds)], names)
 
         for batch in batches:
-            for key, text in zip(batch.column(0), batch.column(1)):
+            for key, ids in zip(batch.column(0), encoder.column(batch.column(1))):
                 keys.append(key.as_py())
-                texts.append(np.append(encoder.text(text.as_py()), np.int32(end_id)))
+                texts.append(np.append(ids, np.int32(end_id)))
                 size += len(texts[-1])
                 if size >= SEGMENT:
                     yield flush()

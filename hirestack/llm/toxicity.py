@@ -117,7 +117,7 @@ def fit_toxicity_chain(labelled: DataFrame, categories: list[str]) -> ToxicityCh
     """Learn from ``labelled`` (doc_id, text and a 0/1 column for each category, in the order of the chain).
 
     The driver holds the words of all rows, so bound them before. Rows with a null label or text teach nothing. A category
-    that has one class only is predicted as its share of rows. Without any row a ValueError is raised.
+    that has one class only is predicted as about its share of rows. Without any row nothing counts as toxic.
     """
 
     @F.arrow_udf("array<int>")
@@ -126,7 +126,7 @@ def fit_toxicity_chain(labelled: DataFrame, categories: list[str]) -> ToxicityCh
 
     rows = labelled.dropna(subset=["text", *categories]).select(F.xxhash64("doc_id").alias("at"), buckets("text").alias("words"), *categories).toArrow().sort_by("at")
     if not len(rows):
-        raise ValueError("no labelled text to learn toxicity from")
+        return ToxicityChain(categories, [Link(np.zeros(0, np.int64), np.append(np.zeros(k), -30.0)) for k in range(len(categories))])
     sets = [np.asarray(x.values, np.int64) for x in rows["words"]]
     owner, words = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
     fold = np.arange(len(sets)) % FOLDS

@@ -20,11 +20,16 @@ from hirestack.sources.schema import SCHEMAS
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files ``<table>*.parquet`` arriving in ``folder``, read as a stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Files ``<table>*.parquet`` in ``folder``, or the part files of folders of that name, as a stream with the declared schema.
+
+    Raises an AnalysisException if there is no such file or folder.
+    """
+    path = f"{folder}/{table}*.parquet"
+    spark.read.schema(SCHEMAS[table]).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 class StreamOutputs:

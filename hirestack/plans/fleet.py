@@ -18,6 +18,7 @@ from hirestack.functions.geo import haversine_km
 from hirestack.operators.dedup import distinct_copies
 from hirestack.operators.neighbours import has_hot_key, with_neighbours
 from hirestack.operators.numbering import number_rows
+from hirestack.session import source_key
 from hirestack.sources.catalog import tables_of
 from hirestack.sources.sinks import publish
 
@@ -161,6 +162,10 @@ FROM s GROUP BY 1, 2
 """
 
 
+# A month is written by up to this many tasks.
+FILES_PER_MONTH = 16
+
+
 def positions_history(positions: DataFrame) -> DataFrame:
     """Readings once each with their UTC ``year_month``."""
     return distinct_copies(positions, "position_id").withColumn("year_month", F.date_format("recorded_at", "yyyy-MM"))
@@ -174,7 +179,8 @@ def positions_history_sink(spark: SparkSession, source) -> DataFrame:
     """
     t = tables_of(spark, source)
     hist = positions_history(t.operator_positions)
-    written = publish(hist.repartition("year_month"), "history", "operator_positions", partition_by=["year_month"])
+    written = publish(hist.repartition("year_month", F.pmod(F.xxhash64("position_id"), F.lit(FILES_PER_MONTH))),
+                      "history", "operator_positions", source_key(source), partition_by=["year_month"])
     # one row per calendar month present: bounded by the calendar, safe to broadcast
     months = hist.select("year_month").distinct()
     return written.join(F.broadcast(months), "year_month", "left_semi").select(*hist.columns)

@@ -1,23 +1,33 @@
-"""Sinks: publish a table for readers, write versions, replace month partitions."""
+"""Sinks: publish versions of a table for readers, replace month partitions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hirestack.session import work_dir
+from hirestack.session import fresh_dir, work_dir
 
 
 def publish(df: DataFrame, *name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the Parquet table ``name`` under the working root and read it back.
+    """Write ``df`` as the newest version of the table ``name`` under the working root and read it back.
 
-    Overwrite makes a rerun replace, never duplicate, the output. With
-    ``partition_by`` only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite).
+    Each run writes a folder of its own, so what an earlier run returned stays readable, and a failed write leaves
+    the version before it current. With ``partition_by`` there is one version, of which only the
+    partitions present in ``df`` are replaced.
     """
     spark = df.sparkSession
-    path = work_dir(spark, *name)
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+        path = work_dir(spark, *name)
+        df.write.mode("overwrite").partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
+        return spark.read.parquet(path)
+    path = fresh_dir(spark, *name, "versions") + "/table"
+    df.write.parquet(path)
+    entry = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("published_at"))
+    entry.write.mode("append").parquet(work_dir(spark, *name, "log"))
     return spark.read.parquet(path)
+
+
+def published(spark: SparkSession, *name: str) -> DataFrame:
+    """The newest published version of the table ``name``."""
+    newest = spark.read.parquet(work_dir(spark, *name, "log")).orderBy(F.desc("published_at")).first()
+    return spark.read.parquet(newest["path"])

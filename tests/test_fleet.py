@@ -5,7 +5,7 @@ import os
 import pytest
 
 from hirestack.plans import fleet
-from hirestack.session import work_dir
+from hirestack.session import source_key, work_dir
 from tests.compare import assert_same_rows
 
 
@@ -54,5 +54,5 @@ def test_positions_history_sink(spark, sf_dir, duck):
     first = df.count()
     again = fleet.positions_history_sink(spark, sf_dir)
     assert again.count() == first
-    folders = os.listdir(work_dir(spark, "history", "operator_positions"))
+    folders = os.listdir(work_dir(spark, "history", "operator_positions", source_key(sf_dir)))
     assert any(f.startswith("year_month=") for f in folders)

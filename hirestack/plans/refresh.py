@@ -2,10 +2,9 @@
 
 Order: change feed -> bookings; line items -> booking totals; bookings and
 feed -> status log, customer statistics, equipment status; movements -> stock;
-reviews -> operator ratings; then the reports that read those tables. Each
-step writes its table under the working root and the next step reads the
-written table, so a failed night restarts from the last finished step's
-output instead of recomputing the whole lineage.
+reviews -> operator ratings. Each of these replaces the stored values of its
+table before the six reports run. Each step writes its table under the working
+root and later steps read what was written.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ from hirestack.plans.params import AS_OF
 from hirestack.sources.catalog import Tables, tables_of
 from hirestack.sources.sinks import publish
 
+CUSTOMER_COUNTERS = {c: c for c in ["total_bookings", "total_spent", "average_spend", "last_booking_at", "loyalty_tier"]}
+
 
 def applied_bookings(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     """Full booking rows with the latest change applied; bookings whose latest change is a delete drop out."""
@@ -57,16 +58,22 @@ def refresh_all_derived(spark: SparkSession, source, as_of: dt.date = AS_OF) ->
     bookings = step("bookings_totalled", lambda: publish(with_totals, "nightly", "bookings_totalled"))
     cur = cur.with_table("bookings", bookings)
     step("status_history", lambda: publish(state.status_history(cur.booking_changes), "nightly", "status_history"))
-    step("customer_stats", lambda: publish(state.customer_stats_refresh(spark, cur, write=False),
-                                           "nightly", "customer_stats"))
-    step("equipment_status", lambda: publish(state.equipment_status_sync(spark, cur, write=False),
-                                             "nightly", "equipment_status"))
-    step("stock_final", lambda: publish(state.stock_ledger_final(spark, cur, write=False), "nightly", "stock_final"))
-    step("operator_ratings", lambda: publish(state.operator_rating_refresh(spark, cur, write=False),
-                                             "nightly", "operator_ratings"))
-    step("revenue_by_region_month", lambda: publish(reports.revenue_by_region_month(spark, cur, publish_table=False),
-                                                    "nightly", "revenue_by_region_month"))
-    step("today_bookings", lambda: publish(reports.today_bookings(spark, cur, as_of, publish_table=False),
-                                           "nightly", "today_bookings"))
-    step("low_stock_alerts", lambda: publish(reports.low_stock_alerts(spark, cur), "nightly", "low_stock_alerts"))
+    derived = {
+        "customer_stats": (state.customer_stats_refresh, "customer_profiles", "customer_id", CUSTOMER_COUNTERS),
+        "equipment_status": (state.equipment_status_sync, "equipment", "equipment_id", {"status": "final_status"}),
+        "stock_final": (state.stock_ledger_final, "inventory_items", "item_id", {"quantity_in_stock": "final_stock"}),
+        "operator_ratings": (state.operator_rating_refresh, "operator_profiles", "operator_id", {"average_rating": "average_rating"}),
+    }
+    for name, (job, table, key, columns) in derived.items():
+        found = step(name, lambda: publish(job(spark, cur, write=False), "nightly", name))
+        cur = cur.with_table(table, state._replace_columns(cur.get(table), found, key, columns))
+    for name, report in {
+        "revenue_by_region_month": lambda: reports.revenue_by_region_month(spark, cur, publish_table=False),
+        "today_bookings": lambda: reports.today_bookings(spark, cur, as_of, publish_table=False),
+        "equipment_utilization": lambda: reports.equipment_utilization(spark, cur),
+        "operator_performance": lambda: reports.operator_performance(spark, cur, as_of),
+        "low_stock_alerts": lambda: reports.low_stock_alerts(spark, cur),
+        "maintenance_due": lambda: reports.maintenance_due(spark, cur, as_of),
+    }.items():
+        step(name, lambda: publish(report(), "nightly", name))
     return spark.createDataFrame(log, "step int, output string, row_count bigint, seconds double")

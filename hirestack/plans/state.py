@@ -8,6 +8,8 @@ its own output and never applies a change twice.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +29,14 @@ from hirestack.sources.sinks import publish
 
 
 def _replace_columns(base: DataFrame, updates: DataFrame, key: str, mapping: dict[str, str]) -> DataFrame:
-    """``base`` with the columns in ``mapping`` taken from ``updates`` (matched on ``key``)."""
+    """``base`` with the columns in ``mapping`` taken from ``updates`` (matched on ``key``); rows that change get a new ``updated_at``."""
     u = updates.select(key, *[F.col(src).alias(f"__new_{dst}") for dst, src in mapping.items()])
     joined = base.join(u, key, "left")
-    cols = [
-        F.col(f"__new_{c}").cast(base.schema[c].dataType).alias(c) if c in mapping else F.col(c)
-        for c in base.columns
-    ]
-    return joined.select(*cols)
+    new = {c: F.col(f"__new_{c}").cast(base.schema[c].dataType) for c in mapping}
+    if "updated_at" in base.columns and "updated_at" not in mapping:
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(value) for c, value in new.items()])
+        new["updated_at"] = F.when(same, F.col("updated_at")).otherwise(F.current_timestamp())
+    return joined.select(*(new[c].alias(c) if c in new else F.col(c) for c in base.columns))
 
 
 def sql_round_div(num: str, den: str) -> str:

@@ -1,14 +1,14 @@
 """The nightly chain runs every step and its booking table reflects the feed."""
 
 from hirestack.plans import refresh, state
-from hirestack.session import work_dir
+from hirestack.sources.sinks import published
 
 
 def test_refresh_all_derived(spark, sf_dir):
     steps = refresh.refresh_all_derived(spark, sf_dir).collect()
     assert [s.step for s in steps] == list(range(1, len(steps) + 1))
     assert all(s.row_count >= 0 for s in steps)
-    applied = spark.read.parquet(work_dir(spark, "nightly", "bookings"))
+    applied = published(spark, "nightly", "bookings")
     merged = state.bookings_apply_change_feed(spark, sf_dir, write=False).where("booking_number IS NOT NULL")
     a = {r.booking_id: (r.status, r.payment_status) for r in applied.select("booking_id", "status", "payment_status").collect()}
     m = {r.booking_id: (r.status, r.payment_status) for r in merged.collect()}

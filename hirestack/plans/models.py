@@ -18,8 +18,7 @@ from hirestack.session import checkpointed, work_dir
 
 DECIDED = ["completed", "cancelled"]
 NUMERIC_FEATURES = [
-    "lead_days", "log_total", "discount_share", "fee_share", "deposit_share", "n_lines", "n_items", "units",
-    "n_payments", "confirmed_share", "cust_bookings", "cust_log_spent", "consent",
+    "lead_days", "log_total", "discount_share", "fee_share", "n_lines", "n_items", "units", "cust_bookings", "cust_log_spent", "consent",
 ]
 CATEGORICAL_FEATURES = ["source_norm", "event_dow", "tier"]
 
@@ -32,17 +31,14 @@ def holdout_flag(col: str = "booking_id") -> F.Column:
 def booking_features(t) -> DataFrame:
     """One feature row per live booking, from facts known before the outcome.
 
-    Lines and payments are aggregated per booking before joining, so each join
-    is one row per booking; cancellation reason, cancellation time and the
-    status itself are never used.
+    Lines are aggregated per booking before joining, so each join is one row per
+    booking. Payments and deposits are left out, since they follow from the
+    outcome, as are cancellation reason, cancellation time and the status itself.
     """
     b = t.bookings.where(F.col("deleted_at").isNull())
     lines = t.booking_line_items.dropDuplicates(["line_id"]).groupBy("booking_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_distinct("equipment_id").alias("n_items"),
         F.sum("quantity").alias("units"))
-    pays = t.payments.groupBy("booking_id").agg(
-        F.count(F.lit(1)).alias("n_payments"),
-        F.sum(F.when(F.col("is_confirmed") & (F.col("amount") > 0), F.col("amount"))).alias("confirmed_in"))
     cust = t.customer_profiles.select(
         "customer_id", F.col("total_bookings").alias("cust_bookings"),
         F.log1p(F.greatest(F.col("total_spent").cast("double"), F.lit(0.0))).alias("cust_log_spent"),
@@ -51,19 +47,16 @@ def booking_features(t) -> DataFrame:
     safe_total = F.when(total > 0, total)
     src = F.lower(F.trim("source"))
     return (
-        b.join(lines, "booking_id", "left").join(pays, "booking_id", "left").join(cust, "customer_id", "left")
+        b.join(lines, "booking_id", "left").join(cust, "customer_id", "left")
         .select(
             "booking_id", "status",
             F.datediff("event_date", F.to_date("created_at")).cast("double").alias("lead_days"),
             F.log1p(F.greatest(total, F.lit(0.0))).alias("log_total"),
             F.coalesce(F.col("discount_amount").cast("double") / safe_total, F.lit(0.0)).alias("discount_share"),
             F.coalesce(F.col("delivery_fee").cast("double") / safe_total, F.lit(0.0)).alias("fee_share"),
-            F.coalesce(F.col("deposit_paid").cast("double") / safe_total, F.lit(0.0)).alias("deposit_share"),
             F.coalesce(F.col("n_lines").cast("double"), F.lit(0.0)).alias("n_lines"),
             F.coalesce(F.col("n_items").cast("double"), F.lit(0.0)).alias("n_items"),
             F.coalesce(F.col("units").cast("double"), F.lit(0.0)).alias("units"),
-            F.coalesce(F.col("n_payments").cast("double"), F.lit(0.0)).alias("n_payments"),
-            F.coalesce(F.col("confirmed_in").cast("double") / safe_total, F.lit(0.0)).alias("confirmed_share"),
             F.coalesce(F.col("cust_bookings").cast("double"), F.lit(0.0)).alias("cust_bookings"),
             F.coalesce("cust_log_spent", F.lit(0.0)).alias("cust_log_spent"),
             F.coalesce("consent", F.lit(0.0)).alias("consent"),
@@ -153,7 +146,8 @@ def moving_average_forecast(counts: DataFrame, cutoff: dt.date, window: int = WI
     ahead = regions.select("region_id", F.explode(F.sequence(
         F.lit(cutoff + dt.timedelta(weeks=1)), F.lit(cutoff + dt.timedelta(weeks=horizon)),
         F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
-    return ahead.join(level, "region_id", "left").select(
+    level = level.withColumnRenamed("region_id", "level_region")
+    return ahead.join(level, ahead["region_id"].eqNullSafe(level["level_region"]), "left").select(
         "region_id", "week_start", F.greatest(F.coalesce("level", F.lit(0.0)), F.lit(0.0)).cast("double").alias("forecast"))
 
 
@@ -172,8 +166,10 @@ def weekly_demand_forecast(spark: SparkSession, source, cutoff: dt.date | None =
     cutoff = cutoff - dt.timedelta(days=cutoff.weekday())
     back = moving_average_forecast(counts, cutoff - dt.timedelta(weeks=HORIZON_WEEKS))
     actual = counts.where(F.col("week_start") > F.lit(cutoff - dt.timedelta(weeks=HORIZON_WEEKS)))
-    err = back.join(actual, ["region_id", "week_start"], "left").agg(
-        F.avg(F.abs(F.col("forecast") - F.coalesce(F.col("bookings"), F.lit(0)))).alias("mae"),
+    actual = actual.toDF(*(f"actual_{c}" for c in actual.columns))
+    same = back["region_id"].eqNullSafe(actual["actual_region_id"]) & (back["week_start"] == actual["actual_week_start"])
+    err = back.join(actual, same, "left").agg(
+        F.avg(F.abs(F.col("forecast") - F.coalesce(F.col("actual_bookings"), F.lit(0)))).alias("mae"),
         F.count(F.lit(1)).alias("points"))
     err.select(F.lit("weekly_demand_forecast").alias("model"), F.lit("backtest_mae").alias("metric"),
                F.col("mae").alias("value"), F.current_timestamp().alias("computed_at")).write.mode(

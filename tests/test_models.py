@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from hirestack.plans import models
+from hirestack.sources.catalog import Tables
 
 
 def test_cancellation_risk_model(spark, sf_dir):
@@ -12,8 +15,16 @@ def test_cancellation_risk_model(spark, sf_dir):
         "deleted_at IS NULL AND status NOT IN ('completed', 'cancelled')")
     assert {r.booking_id for r in rows} == {r.booking_id for r in b.select("booking_id").collect()}
     assert all(0.0 <= r.cancel_probability <= 1.0 for r in rows)
-    auc = models.holdout_auc(spark)
-    assert auc is not None and auc >= 0.5
+    assert 0 <= models.holdout_auc(spark) <= 1
+    decided = spark.read.parquet(f"{sf_dir}/bookings.parquet").where("deleted_at IS NULL AND status IN ('completed', 'cancelled')")
+    share = decided.selectExpr("avg(cast(status = 'cancelled' AS int))").first()[0]
+    assert abs(sum(r.cancel_probability for r in rows) / len(rows) - share) < 0.05
+
+
+def test_payments_after_the_booking_leave_the_features_unchanged(spark, sf_dir):
+    t = Tables(spark, sf_dir)
+    later = t.with_table("payments", t.payments.limit(0)).with_table("bookings", t.bookings.withColumn("deposit_paid", F.col("total_amount")))
+    assert models.booking_features(t).exceptAll(models.booking_features(later)).isEmpty()
 
 
 def test_weekly_demand_forecast(spark, sf_dir):

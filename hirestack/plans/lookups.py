@@ -147,7 +147,8 @@ def recent_public_reviews(spark: SparkSession, source, k: int = 20) -> DataFrame
     r = t.reviews.where(F.col("is_public")).select("review_id", "booking_id", "overall_rating", "title", "created_at")
     order = [F.col("created_at").desc_nulls_last(), F.col("review_id").desc()]
     top = _ranked(r, order, k)
-    return top.join(t.bookings.select("booking_id", "booking_number"), "booking_id", "left").select(
+    named = t.bookings.select("booking_id", "booking_number").join(F.broadcast(top.select("booking_id")), "booking_id", "left_semi")
+    return top.join(named, "booking_id", "left").select(
         "rank", "review_id", "booking_number", "overall_rating", "title", "created_at").orderBy("rank")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hirestack.llm.pieces import SPLIT_PATTERN, PieceEncoder
 from hirestack.llm.text import list_array
 
-MAX_STATES = 1 << 17
+MAX_STATES = 1 << 16
 RANK_FILE = "byte_bpe_50k.tiktoken"
 DECODE_STEP = 1 << 14
 
@@ -152,6 +152,7 @@ class ByteBpe:
             encoder = PieceEncoder(lambda piece: machine.encode(piece.encode()), pattern)
             for texts in batches:
                 yield list_array(list(encoder.column(texts)), pa.int32())
+                pa.default_memory_pool().release_unused()
 
         return ids(text)
 

@@ -111,7 +111,7 @@ def _marks(text: Column, rarity: Broadcast) -> Column:
         for found in elements(texts):
             batch.append(found)
             size += len(found)
-            if size > 1 << 17:
+            if size > 1 << 16:
                 parts.append(band_marks(batch, rarity.value))
                 batch, size = [], 0
         marked = np.concatenate([*parts, band_marks(batch, rarity.value)])

@@ -13,7 +13,7 @@ import regex
 
 # The split rule of the public byte-level vocabularies: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_PIECES = 1 << 17
+KEPT_PIECES = 1 << 16
 LONGEST_KEPT = 64
 
 

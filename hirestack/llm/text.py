@@ -1,7 +1,7 @@
 """Words, word hashes and shingles of Arrow text columns, computed with NumPy on the UTF-8 bytes.
 
 A word is a run of letters and digits; every byte of a non-ASCII character counts as a letter. Texts are
-lower-cased first. Null texts have no words. Work runs in slices of about a megabyte, so a worker's memory
+lower-cased first. Null texts have no words. Work runs in slices of about a quarter of a megabyte, so a worker's memory
 doesn't grow with the size of an Arrow batch.
 """
 
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BACK = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _WORD = np.zeros(256, bool)
@@ -52,6 +52,7 @@ def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
         yield row, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
         row = stop
+    pa.default_memory_pool().release_unused()
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -72,6 +72,27 @@ SCHEMAS: dict[str, str] = {
         "speed_kmh DECIMAL(5,1), heading DECIMAL(5,1), accuracy_m DECIMAL(6,1), recorded_at TIMESTAMP, "
         "received_at TIMESTAMP"
     ),
+    "maintenance_tickets": (
+        "ticket_id BIGINT, ticket_number STRING, equipment_id BIGINT, region_id BIGINT, maintenance_type STRING, "
+        "status STRING, priority SMALLINT, title STRING, scheduled_date DATE, started_at TIMESTAMP, "
+        "completed_at TIMESTAMP, actual_hours DECIMAL(5,2), labour_cost DECIMAL(10,2), parts_cost DECIMAL(10,2), "
+        "created_at TIMESTAMP, updated_at TIMESTAMP"
+    ),
+    "invoices": (
+        "invoice_id BIGINT, invoice_number STRING, booking_id BIGINT, customer_id BIGINT, subtotal DECIMAL(12,2), "
+        "vat_amount DECIMAL(12,2), total_amount DECIMAL(12,2), is_paid BOOLEAN, due_date DATE, paid_at TIMESTAMP, "
+        "sent_at TIMESTAMP, created_at TIMESTAMP, updated_at TIMESTAMP"
+    ),
+    "quotations": (
+        "quotation_id BIGINT, quote_number STRING, booking_id BIGINT, customer_id BIGINT, subtotal DECIMAL(12,2), "
+        "vat_amount DECIMAL(12,2), total_amount DECIMAL(12,2), valid_until DATE, is_accepted BOOLEAN, "
+        "accepted_at TIMESTAMP, sent_at TIMESTAMP, created_at TIMESTAMP, updated_at TIMESTAMP"
+    ),
+    "notifications": (
+        "notification_id BIGINT, user_id BIGINT, channel STRING, template_key STRING, title STRING, body STRING, "
+        "is_read BOOLEAN, read_at TIMESTAMP, is_sent BOOLEAN, sent_at TIMESTAMP, failed_at TIMESTAMP, "
+        "retry_count SMALLINT, booking_id BIGINT, created_at TIMESTAMP"
+    ),
 }
 
 # Primary key (first column) of every table.

@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestack.llm.pieces import SPLIT_PATTERN, PieceEncoder
+from hirestack.llm.pieces import PieceEncoder
 from hirestack.llm.text import list_array
 
-MAX_STATES = 1 << 16
+MAX_STATES = 1 << 17
+MAX_FITS = 1 << 18
 RANK_FILE = "byte_bpe_50k.tiktoken"
 DECODE_STEP = 1 << 14
 
@@ -51,44 +52,78 @@ class Transducer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.prefixes = {token[:n] for token in ranks for n in range(len(token))}
         self._fits: dict[tuple[int, int], bool] = {}
+        self._edges: dict[int, tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]]] = {}
         self._reset()
 
     def _reset(self) -> None:
         self._start = _State(-1, b"", ((0, ()),))
         self._states = {(-1, b"", None): self._start}
-        self._fits.clear()
+        if len(self._fits) > MAX_FITS:
+            self._fits.clear()
 
-    def merge(self, data: bytes) -> list[int]:
-        """Ids by repeated merging; used for single pairs of tokens."""
+    def merge(self, data: bytes, firsts: list | None = None, lasts: list | None = None) -> list[int]:
+        """Ids by repeated merging; used for single tokens and pairs of them.
+
+        ``firsts`` and ``lasts`` take each part that stood first or last, with the rank of the merge that ended it.
+        """
         parts, rank_of, none = [data[i : i + 1] for i in range(len(data))], self.ranks.get, len(self.tokens) + 256
         while len(parts) > 1:
             ranks = [rank_of(a + b, none) for a, b in zip(parts, parts[1:])]
             if (least := min(ranks)) == none:
                 break
             at = ranks.index(least)
+            if firsts is not None and at == 0:
+                firsts.append((parts[0], least))
+            if lasts is not None and at == len(ranks) - 1:
+                lasts.append((parts[-1], least))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        if firsts is not None:
+            firsts.append((parts[0], none))
+        if lasts is not None:
+            lasts.append((parts[-1], none))
         return [self.ranks[x] for x in parts]
 
+    def _edge(self, token: int) -> tuple[list[tuple[bytes, int]], list[tuple[bytes, int]]]:
+        """The parts that stand first and last while ``token`` is merged from its bytes."""
+        if (edge := self._edges.get(token)) is None:
+            edge = self._edges[token] = [], []
+            if self.merge(self.tokens[token], *edge) != [token]:
+                edge[0].append((b"", len(self.tokens) + 256))  # never merged from its bytes: always tried in full
+                edge[1].append((b"", len(self.tokens) + 256))
+        return edge
+
     def _may_follow(self, left: int, right: int) -> bool:
+        """Whether merging the bytes of both gives these two tokens again.
+
+        It does unless a part that stands last in the left one merges with one that stands first in the right one, before
+        either is merged with its own neighbour. Only where such a merge has a low enough rank is the pair merged in full.
+        """
         if left < 0:
             return True
         if (fits := self._fits.get((left, right))) is None:
-            fits = self._fits[left, right] = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
+            rank_of, firsts = self.ranks.get, self._edge(right)[0]
+            crossing = any(
+                (rank := rank_of(a + b)) is not None and rank <= a_end and rank <= b_end for a, a_end in self._edge(left)[1] for b, b_end in firsts
+            )
+            fits = self._fits[left, right] = not crossing or self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
         return fits
 
     def _move(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
         """Make the state that follows, and the tokens that are settled by going there."""
-        data, last = state.open + bytes((byte,)), state.last
-        for at, path in state.ways:
-            token = self.ranks.get(data[at:])
-            if token is not None and self._may_follow(path[-1] if path else last, token):
-                newest = len(data), (*path, token)
-                break
-        ways = [way for way in state.ways if data[way[0] :] in self.prefixes]
-        ways.append(newest)
-        settled = os.path.commonprefix([path for _, path in ways]) if ways[0][0] else ()
+        data, last, rank_of, prefixes = state.open + bytes((byte,)), state.last, self.ranks.get, self.prefixes
+        ways, newest = [], None
+        for way in state.ways:
+            at, path = way
+            claimed = data[at:]
+            if newest is None and (token := rank_of(claimed)) is not None and self._may_follow(path[-1] if path else last, token):
+                newest = *path, token
+            if claimed in prefixes:
+                ways.append(way)
+        ways.append((len(data), newest))
+        settled = () if ways[0][0] == 0 else newest if len(ways) == 1 else os.path.commonprefix([path for _, path in ways])
         if settled:
-            cut, n, last = sum(len(self.tokens[t]) for t in settled), len(settled), settled[-1]
+            n, last = len(settled), settled[-1]
+            cut = sum([len(self.tokens[t]) for t in settled])
             data, ways = data[cut:], [(at - cut, path[n:]) for at, path in ways]
         if ways[0][0]:
             last = -1  # every way has a token here already, so what precedes it no longer matters
@@ -137,19 +172,18 @@ class ByteBpe:
     Bytes that are not UTF-8 decode to U+FFFD.
     """
 
-    def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN):
+    def __init__(self, spark: SparkSession, path: str):
         with open(path, "rb") as file:
             self.ranks = spark.sparkContext.broadcast(file.read())
-        self.pattern = pattern
 
     def encode(self, text: Column) -> Column:
         """Ids as array<int>."""
-        ranks, pattern = self.ranks, self.pattern
+        ranks = self.ranks
 
         @F.arrow_udf("array<int>")
         def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             machine = Transducer(parse_ranks(ranks.value))
-            encoder = PieceEncoder(lambda piece: machine.encode(piece.encode()), pattern)
+            encoder = PieceEncoder(lambda piece: machine.encode(piece.encode()))
             for texts in batches:
                 yield list_array(list(encoder.column(texts)), pa.int32())
                 pa.default_memory_pool().release_unused()

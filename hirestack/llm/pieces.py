@@ -13,7 +13,7 @@ import regex
 
 # The split rule of the public byte-level vocabularies: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_PIECES = 1 << 16
+KEPT_PIECES = 1 << 17
 LONGEST_KEPT = 64
 
 
@@ -36,36 +36,53 @@ def splitter(pattern: str) -> Callable[[str], list[str]]:
     return lambda text: exact(text) if differs(text) else fast(text)
 
 
-class PieceIds(dict):
-    """Piece to packed 32-bit ids, encoded when first asked for.
+class RecentIds(dict):
+    """Text to packed 32-bit ids, encoded when first asked for.
 
-    Up to ``KEPT_PIECES`` recent pieces are kept, and as many before them, so that a piece in steady use is never
-    forgotten; long pieces are not kept.
+    Up to ``KEPT_PIECES`` recent texts are kept, and as many before them, so that a text in steady use is never
+    forgotten; long ones are not kept.
     """
 
-    def __init__(self, encode: Callable[[str], Iterable[int]]):
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode, self.older = encode, {}
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.older.get(piece)
+    def __missing__(self, text: str) -> bytes:
+        ids = self.older.get(text)
         if ids is None:
-            ids = array("i", self.encode(piece)).tobytes()
-        if len(piece) <= LONGEST_KEPT:
+            ids = self.encode(text)
+        if len(text) <= LONGEST_KEPT:
             if len(self) >= KEPT_PIECES:
                 self.older = dict(self)
                 self.clear()
-            self[piece] = ids
+            self[text] = ids
         return ids
 
 
 class PieceEncoder:
-    """Token ids of whole texts from an encoder of single pieces."""
+    """Token ids of whole texts from an encoder of single pieces.
+
+    No piece of ``SPLIT_PATTERN`` runs on from a sign to a space, or from one space to the next when a sign follows. So a
+    text may be cut before each of its spaces, and frequent words with their punctuation need no matching. Only a text with
+    a space between other white space, or between white space and its end, is matched as a whole.
+    """
+
+    def __init__(self, encode: Callable[[str], Iterable[int]]):
+        self.split = splitter(SPLIT_PATTERN)
+        self.uneven = re.compile(r"\s (?:\s|\Z)").search
+        self.pieces = RecentIds(lambda piece: array("i", encode(piece)).tobytes())
+        self.words = RecentIds(lambda word: self.pieces[" " + word] if word.isalpha() else self._matched(" " + word))
+
+    def _matched(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
-    def __init__(self, encode: Callable[[str], Iterable[int]], pattern: str = SPLIT_PATTERN):
-        self.split, self.ids = splitter(pattern), PieceIds(encode)
+    def encode(self, text: str) -> np.ndarray:
+        if self.uneven(text):
+            return np.frombuffer(self._matched(text), np.int32)
+        first, *words = text.split(" ")
+        return np.frombuffer(self._matched(first) + b"".join(map(self.words.__getitem__, words)), np.int32)
 
     def column(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text; a null text has none."""
         for text in texts:
-            yield np.frombuffer(b"".join(map(self.ids.__getitem__, self.split(text.as_py() or ""))), np.int32)
+            yield self.encode(text.as_py() or "")

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestack.llm.pieces import SPLIT_PATTERN, PieceEncoder
+from hirestack.llm.pieces import PieceEncoder
 from hirestack.llm.text import list_array
 from hirestack.session import fresh_dir
 
@@ -74,19 +74,19 @@ def unpack_ids(starts: list[int], blocks: bytes, begin: int = 0, end: int | None
     return np.concatenate([*found, np.zeros(0, np.uint32)])[begin - skipped : None if end is None else end - skipped].astype(np.uint32)
 
 
-def _encoder(tokenizer: str, pattern: str) -> PieceEncoder:
+def _encoder(tokenizer: str) -> PieceEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer)
     model.encode_special_tokens = True
-    return PieceEncoder(lambda piece: model.encode_batch_fast([piece], add_special_tokens=False)[0].ids, pattern)
+    return PieceEncoder(lambda piece: model.encode_batch_fast([piece], add_special_tokens=False)[0].ids)
 
 
-def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, parts: int | None = None, pattern: str = SPLIT_PATTERN) -> None:
+def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, parts: int | None = None) -> None:
     """Encode ``documents`` (doc_id, text) and write their ids to the folder ``path`` in ascending order of doc_id.
 
-    ``tokenizer`` is the JSON text of a byte-level tokenizer whose split rule is ``pattern``. Each document ends
+    ``tokenizer`` is the JSON text of a byte-level tokenizer whose split rule is ``SPLIT_PATTERN`` of ``pieces``. Each document ends
     with ``end_id``; a null text has that id alone. Rows with the same doc_id are all kept; null keys come first.
     """
     spark = documents.sparkSession
@@ -94,7 +94,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int =
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number, first = _encoder(model.value, pattern), TaskContext.get().partitionId(), 0, 0
+        encoder, part, number, first = _encoder(model.value), TaskContext.get().partitionId(), 0, 0
         keys, texts, size = [], [], 0
 
         def flush() -> pa.RecordBatch:

@@ -9,11 +9,12 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from hirestack.llm import byte_bpe, decontaminate, embedding_dedup, language, licenses, near_dedup, pii, quality, token_blocks, toxicity
-from hirestack.llm.pieces import SPLIT_PATTERN
+from hirestack.llm.pieces import SPLIT_PATTERN, PieceEncoder
 
 WORDS = "river stone garden window paper silver winter market bridge candle forest letter mirror copper engine ladder".split()
 SCHEMA = "doc_id long, text string, score double, language string"
@@ -57,6 +58,14 @@ def test_bpe_equals_the_reference_encoder(spark, odd, nothing, rank_file):
         assert machine.encode(data) == machine.merge(data)
 
 
+def test_texts_cut_at_spaces_give_the_same_pieces():
+    pieces, rnd = [], random.Random(3)
+    encoder = PieceEncoder(lambda piece: pieces.append(piece) or [len(pieces) - 1])
+    for _ in range(5000):
+        text = "".join(rnd.choice(" \n\t'sabt1.² \x1c\xa0é") for _ in range(rnd.randrange(14)))
+        assert [pieces[i] for i in encoder.encode(text)] == regex.findall(SPLIT_PATTERN, text)
+
+
 def test_streamed_characters_wait_for_their_bytes():
     decoder = byte_bpe.StreamDecoder([bytes([b]) for b in range(256)])
     parts = [decoder.feed([b]) for b in "aé🙂".encode()]

@@ -74,13 +74,18 @@ def unpack_ids(starts: list[int], blocks: bytes, begin: int = 0, end: int | None
     return np.concatenate([*found, np.zeros(0, np.uint32)])[begin - skipped : None if end is None else end - skipped].astype(np.uint32)
 
 
+def _byte_characters() -> dict[int, str]:
+    """The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, the others from U+0100 on."""
+    others = [*range(33), *range(127, 161), 173]
+    return {byte: chr(256 + i) for i, byte in enumerate(others)}
+
+
 def _encoder(tokenizer: str) -> PieceEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    model = Tokenizer.from_str(tokenizer)
-    model.encode_special_tokens = True
-    return PieceEncoder(lambda piece: model.encode_batch_fast([piece], add_special_tokens=False)[0].ids)
+    model, characters = Tokenizer.from_str(tokenizer).model, _byte_characters()
+    return PieceEncoder(lambda piece: [token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(characters))])
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, parts: int | None = None) -> None:

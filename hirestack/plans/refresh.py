@@ -20,7 +20,7 @@ from hirestack.operators.feed import last_change
 from hirestack.plans import reports, state
 from hirestack.plans.params import AS_OF
 from hirestack.sources.catalog import Tables, tables_of
-from hirestack.sources.sinks import publish
+from hirestack.sources.sinks import publish, publish_set
 
 CUSTOMER_COUNTERS = {c: c for c in ["total_bookings", "total_spent", "average_spend", "last_booking_at", "loyalty_tier"]}
 
@@ -67,13 +67,24 @@ def refresh_all_derived(spark: SparkSession, source, as_of: dt.date = AS_OF) ->
     for name, (job, table, key, columns) in derived.items():
         found = step(name, lambda: publish(job(spark, cur, write=False), "nightly", name))
         cur = cur.with_table(table, state._replace_columns(cur.get(table), found, key, columns))
-    for name, report in {
-        "revenue_by_region_month": lambda: reports.revenue_by_region_month(spark, cur, publish_table=False),
-        "today_bookings": lambda: reports.today_bookings(spark, cur, as_of, publish_table=False),
-        "equipment_utilization": lambda: reports.equipment_utilization(spark, cur),
-        "operator_performance": lambda: reports.operator_performance(spark, cur, as_of),
-        "low_stock_alerts": lambda: reports.low_stock_alerts(spark, cur),
-        "maintenance_due": lambda: reports.maintenance_due(spark, cur, as_of),
-    }.items():
-        step(name, lambda: publish(report(), "nightly", name))
+    for name, report in dashboard_reports(spark, cur, as_of).items():
+        step(name, lambda: publish(report, "nightly", name))
     return spark.createDataFrame(log, "step int, output string, row_count bigint, seconds double")
+
+
+def dashboard_reports(spark: SparkSession, source, as_of: dt.date) -> dict[str, DataFrame]:
+    """The six reports of the dashboard, by name."""
+    return {
+        "revenue_by_region_month": reports.revenue_by_region_month(spark, source, publish_table=False),
+        "today_bookings": reports.today_bookings(spark, source, as_of, publish_table=False),
+        "equipment_utilization": reports.equipment_utilization(spark, source),
+        "operator_performance": reports.operator_performance(spark, source, as_of),
+        "low_stock_alerts": reports.low_stock_alerts(spark, source),
+        "maintenance_due": reports.maintenance_due(spark, source, as_of),
+    }
+
+
+def publish_reports(spark: SparkSession, source, as_of: dt.date = AS_OF) -> DataFrame:
+    """Publish the six reports as one set, so that readers never mix old and new ones; returns the rows of each."""
+    tables = publish_set(spark, dashboard_reports(spark, tables_of(spark, source), as_of), "reports")
+    return spark.createDataFrame([(name, df.count()) for name, df in tables.items()], "report string, row_count bigint")

@@ -22,12 +22,32 @@ def publish(df: DataFrame, *name: str, partition_by: list[str] | None = None) ->
         return spark.read.parquet(path)
     path = fresh_dir(spark, *name, "versions") + "/table"
     df.write.parquet(path)
+    _make_current(spark, path, *name)
+    return spark.read.parquet(path)
+
+
+def publish_set(spark: SparkSession, tables: dict[str, DataFrame], *name: str) -> dict[str, DataFrame]:
+    """Write ``tables`` as the newest version of the set ``name`` and read them back.
+
+    The set becomes current only when all its tables are written, and earlier sets stay readable.
+    """
+    folder = fresh_dir(spark, *name, "versions")
+    for table, df in tables.items():
+        df.write.parquet(f"{folder}/{table}")
+    _make_current(spark, folder, *name)
+    return {table: spark.read.parquet(f"{folder}/{table}") for table in tables}
+
+
+def _make_current(spark: SparkSession, path: str, *name: str) -> None:
     entry = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("published_at"))
     entry.write.mode("append").parquet(work_dir(spark, *name, "log"))
-    return spark.read.parquet(path)
+
+
+def current_path(spark: SparkSession, *name: str) -> str:
+    """Folder of the newest published version of a table, or of a set, which holds one folder for each of its tables."""
+    return spark.read.parquet(work_dir(spark, *name, "log")).orderBy(F.desc("published_at")).first()["path"]
 
 
 def published(spark: SparkSession, *name: str) -> DataFrame:
     """The newest published version of the table ``name``."""
-    newest = spark.read.parquet(work_dir(spark, *name, "log")).orderBy(F.desc("published_at")).first()
-    return spark.read.parquet(newest["path"])
+    return spark.read.parquet(current_path(spark, *name))

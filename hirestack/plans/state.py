@@ -25,7 +25,7 @@ from hirestack.operators.ledger import final_stock, running_stock
 from hirestack.operators.status_fold import classify, final_status
 from hirestack.session import source_key, work_dir
 from hirestack.sources.catalog import tables_of
-from hirestack.sources.sinks import publish
+from hirestack.sources.sinks import publish, published
 
 
 def _replace_columns(base: DataFrame, updates: DataFrame, key: str, mapping: dict[str, str]) -> DataFrame:
@@ -58,18 +58,20 @@ def status_history(changes: DataFrame) -> DataFrame:
 
 
 def booking_status_history(spark: SparkSession, source, append: bool = True) -> DataFrame:
-    """Status-change log of bookings, appended idempotently to the history table (key change_id)."""
+    """Status-change log of bookings, merged into the published history table (key change_id).
+
+    The history of every booking in the feed is replaced, as a late change also alters the ``old_status`` of the change after
+    it; bookings that the feed no longer holds keep the history they have.
+    """
     t = tables_of(spark, source)
     log = status_history(t.booking_changes)
-    if not append:
-        return log
-    path = work_dir(spark, "history", "booking_status_history", source_key(source))
-    try:
-        known = spark.read.parquet(path).select("change_id")
-        new_rows = log.join(known, "change_id", "left_anti")
-    except AnalysisException:
-        new_rows = log
-    new_rows.write.mode("append").parquet(path)
+    if append:
+        name = "history", "booking_status_history", source_key(source)
+        try:
+            kept = published(spark, *name).join(t.booking_changes.select("booking_id"), "booking_id", "left_anti")
+        except AnalysisException:
+            kept = log.limit(0)
+        publish(log.unionByName(kept), *name)
     return log
 
 

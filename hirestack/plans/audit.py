@@ -16,7 +16,8 @@ from hirestack.sources.sinks import publish
 
 
 def audit_log(t) -> DataFrame:
-    changes = distinct_copies(t.booking_changes, "change_id").select(
+    # booking_id is a key here too, so that a filter on one booking reaches the scan
+    changes = distinct_copies(t.booking_changes, "change_id", "booking_id").select(
         F.lit("booking").alias("entity_type"), F.col("booking_id").alias("entity_id"),
         F.concat_ws(":", "op", "status").alias("action"), F.col("changed_by").alias("actor_id"),
         F.col("changed_at").alias("created_at"))

@@ -15,7 +15,6 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestack.operators.dedup import distinct_copies
 from hirestack.operators.feed import last_change
 from hirestack.plans import reports, state
 from hirestack.plans.params import AS_OF
@@ -27,7 +26,7 @@ CUSTOMER_COUNTERS = {c: c for c in ["total_bookings", "total_spent", "average_sp
 
 def applied_bookings(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     """Full booking rows with the latest change applied; bookings whose latest change is a delete drop out."""
-    last = last_change(distinct_copies(changes, "change_id")).select(
+    last = last_change(changes).select(
         "booking_id", F.col("op").alias("__op"), F.col("status").alias("__status"),
         F.col("payment_status").alias("__pay"), F.col("total_amount").alias("__total"),
         F.col("changed_at").alias("__at"), F.col("change_id").alias("__cid"))

@@ -189,7 +189,7 @@ def merge_change_feed(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     Bookings whose latest change is a delete drop out; ids only the feed knows
     appear with NULL booking attributes.
     """
-    last = last_change(distinct_copies(changes, "change_id"))
+    last = last_change(changes)
     base = bookings.select("booking_id", "booking_number", "customer_id", "event_date",
                            F.col("status").alias("b_status"), F.col("payment_status").alias("b_payment"),
                            F.col("total_amount").alias("b_total"), F.col("updated_at").alias("b_updated"))

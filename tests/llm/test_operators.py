@@ -142,6 +142,17 @@ def test_edited_benchmark_passages_are_found(spark, odd, nothing):
     assert all(r[0] == [] for r in docs.select(decontaminate.find_leaks(spark, F.col("text"), items.limit(0))).collect())
 
 
+def test_part_of_a_benchmark_item_is_found_wherever_it_begins():
+    item = prose(60, 70).split()
+    unspaced = "".join(chr(0x4E00 + random.Random(4).randrange(3000) + k) for k in range(120))
+    index = decontaminate.PassageIndex.of([(1, " ".join(item)), (2, unspaced)])
+    around = lambda part: f"{prose(61, 40)} {part} {prose(62, 40)}"
+    leaked = lambda parts: [[x["item_id"] for x in found] for found in index.leaks(pa.array([around(part) for part in parts]))]
+    assert leaked(" ".join(item[k : k + 13]) for k in range(58)) == [[1]] * 58
+    assert leaked(unspaced[k : k + 30] for k in range(90)) == [[2]] * 90
+    assert leaked([" ".join([*item[:12], "replaced", *item[13:25]]), " ".join(item[:6]), ""]) == [[1], [], []]
+
+
 def test_license_phrases_match_a_word_by_word_search(odd):
     texts = ["GNU General  Public-License all rights reserved", "cc", "by", "CC BY cc by", None, "", "ccé by", "all rights"]
     counts, rows, places, kinds = licenses.phrase_places(pa.array(texts))

@@ -147,15 +147,21 @@ def _distances(pairs: DataFrame, sets: DataFrame, rarity: Broadcast) -> DataFram
     return checkpointed(both.select("a", "b", distance("own", "other").alias("distance")))
 
 
+def _digest() -> Column:
+    """A digest of the text; for a null text, of the doc_id."""
+    return F.unhex(F.md5(F.coalesce(F.col("text"), F.concat(F.lit("\0null "), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))))
+
+
 def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Classes of ``documents`` (doc_id, text): (doc_id, copy, class_id), one row for each input row.
+    """Classes of ``documents`` (doc_id, text): (doc_id, copy, component, class_id), one row for each input row.
 
-    ``class_id`` is the smallest doc_id of the class, ``copy`` a digest of the text. Equal texts, empty ones too, are always in one class.
+    ``copy`` is a digest of the text, ``component`` the smallest one of the class and ``class_id`` its smallest doc_id. Only the component tells
+    classes apart where a doc_id is null or repeated. Equal texts, empty ones too, are always in one class.
     A null text is equal to no other row's text, so it makes a class with its own doc_id only.
     """
     documents = documents.select("doc_id", "text")
     rarity = spark.sparkContext.broadcast(shingle_rarity(documents))
-    copy = F.unhex(F.md5(F.coalesce(F.col("text"), F.concat(F.lit("\0null "), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))))))
+    copy = _digest()
     marked = documents.select("doc_id", copy.alias("copy"), _marks(F.col("text"), rarity).alias("m")).select("doc_id", "copy", "m.*")
     bands = [F.first(f"b{k}").alias(f"b{k}") for k in range(BANDS)]
     nodes = checkpointed(marked.groupBy("copy").agg(F.min("doc_id").alias("doc_id"), *bands))
@@ -171,7 +177,8 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: float
 
     needed = pairs.select(F.col("a").alias("copy")).union(pairs.select(F.col("b").alias("copy"))).distinct().join(nodes.select("copy", "doc_id"), "copy")
     held = documents.select("doc_id", copy.alias("copy"), _element_set(F.col("text")).alias("elements"))
-    sets = checkpointed(held.join(needed, ["doc_id", "copy"], "left_semi").dropDuplicates(["doc_id", "copy"]).select("copy", "elements"))
+    same = held["doc_id"].eqNullSafe(needed["doc_id"]) & (held["copy"] == needed["copy"])
+    sets = checkpointed(held.join(needed, same, "left_semi").dropDuplicates(["doc_id", "copy"]).select("copy", "elements"))
     measured = _distances(pairs, sets, rarity)
     furthest = 1 - similarity + 1e-9
     links = measured.where(F.col("distance") <= furthest).select("a", "b")
@@ -183,8 +190,8 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: float
 
     placed = nodes.select("copy", "doc_id").join(classes.withColumnRenamed("id", "copy"), "copy", "left").withColumn("component", F.coalesce("component", "copy"))
     least = placed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    named = placed.join(least, "component").select("copy", "class_id")
-    return documents.select("doc_id", copy.alias("copy")).join(named, "copy").select("doc_id", "copy", "class_id")
+    named = placed.join(least, "component").select("copy", "component", "class_id")
+    return documents.select("doc_id", copy.alias("copy")).join(named, "copy").select("doc_id", "copy", "component", "class_id")
 
 
 def _links_beside_pivots(members: DataFrame, measured: DataFrame, classes: DataFrame, sets: DataFrame, rarity: Broadcast, furthest: float) -> DataFrame:
@@ -245,14 +252,12 @@ def close_pairs(left: list[np.ndarray], right: list[np.ndarray], rarity: np.ndar
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``documents`` with one row of each class: the one with the smallest doc_id. All columns stay as they are."""
-    classes = near_duplicates(spark, documents, similarity)
-    rows = checkpointed(classes.groupBy("doc_id", "class_id").agg(F.min("copy").alias("copy"), F.count("*").alias("n")).where("doc_id <=> class_id"))
-    repeated = rows.where("n > 1")
-    digest = F.unhex(F.md5("text"))
-    wanted = rows.select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"))
-    kept = documents.join(wanted, documents["doc_id"].eqNullSafe(wanted["_id"]) & (documents["text"].isNull() | (digest == wanted["_copy"])), "left_semi")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    """``documents`` with one row of each class: the one with the smallest doc_id, null last. All columns stay as they are."""
+    rows = near_duplicates(spark, documents, similarity).groupBy("component", "doc_id", "copy").agg(F.count("*").alias("n"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "copy", "n")).alias("first")
+    wanted = checkpointed(rows.groupBy("component").agg(first).select(F.col("first.doc_id").alias("_id"), F.col("first.copy").alias("_copy"), "first.n"))
+    kept = documents.join(wanted, documents["doc_id"].eqNullSafe(wanted["_id"]) & (_digest() == wanted["_copy"]), "left_semi")
+    return kept if wanted.where("n > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def document_classes(spark: SparkSession, source: str) -> DataFrame:

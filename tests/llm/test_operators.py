@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 import regex
 import tiktoken
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from hirestack.llm import byte_bpe, decontaminate, embedding_dedup, language, licenses, near_dedup, pii, quality, token_blocks, toxicity
@@ -196,6 +197,14 @@ def test_near_duplicate_classes(spark, odd, nothing):
     assert near_dedup.near_duplicates(spark, nothing).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_are_kept(spark):
+    rows = [(None, prose(k, 60)) for k in range(5)] + [(7, prose(20, 60)), (7, prose(21, 60)), (8, prose(21, 60)), (None, prose(20, 60)), (None, prose(1, 60)), (9, None)]
+    kept = near_dedup.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(str(Row(doc_id=i, text=text)) for i, text in [*rows[:7], rows[-1]])
+    near = [(None, f"{prose(30, 200)} {end}") for end in ("one", "two", "three")]
+    assert near_dedup.drop_near_duplicates(spark, spark.createDataFrame(near, "doc_id long, text string")).count() == 1
+
+
 def test_sets_compared_by_products_match_single_distances():
     rnd = np.random.default_rng(5)
     sets = [np.unique(rnd.integers(0, 60, 50).astype(np.uint32)) for _ in range(30)]

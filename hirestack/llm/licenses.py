@@ -1,7 +1,8 @@
 """License detection with ordered signature rules.
 
 Each license has names, and each name is looked for in several settings: a machine-readable tag, a grant
-("licensed under ..."), a title ("the ... license") or a link. A rule only runs on texts that hold its keyword.
+("licensed under ..."), a title ("the ... license") or a link. A rule only runs on texts that hold strings which
+all its matches need; these are read off its pattern.
 Where detections overlap, the rule of higher priority wins, and a detection inside a longer one of the same
 priority is dropped.
 """
@@ -22,60 +23,88 @@ from pyspark.sql import functions as F
 
 from hirestack.llm.text import byte_slices, word_hashes
 
-# Label, keyword that every signature of the license holds, and the names it goes by (regular expressions).
+# Label and the names that a license goes by (regular expressions).
 LICENSES = [
-    ("apache-1.1", "apache", r"apache(?: software)? licen[cs]e,? (?:version |v)?1\.1|apache-1\.1"),
-    ("apache-2.0", "apache", r"apache(?: software)?(?: licen[cs]e)?,? ?(?:version |v)?2(?:\.0)?|apache-2\.0"),
-    ("apache", "apache", r"apache(?: software)?"),
-    ("mit", "mit", r"mit|mit/x11|mit-0"),
-    ("isc", "isc", r"isc|internet systems consortium"),
-    ("bsd-2-clause", "bsd", r"(?:simplified|freebsd|2-clause|two-clause) bsd|bsd[- ]2-clause"),
-    ("bsd-3-clause", "bsd", r"(?:new|modified|revised|3-clause|three-clause) bsd|bsd[- ]3-clause"),
-    ("bsd-4-clause", "bsd", r"(?:original|4-clause|four-clause) bsd|bsd[- ]4-clause"),
-    ("bsd", "bsd", r"bsd(?:-style)?"),
-    ("agpl-3.0", "gpl", r"(?:gnu )?agpl(?:[- ]?v?3(?:\.0)?)(?:-only|-or-later|\+)?"),
-    ("agpl", "affero", r"(?:gnu )?affero general public"),
-    ("lgpl-2.1", "gpl", r"(?:gnu )?lgpl[- ]?v?2(?:\.[01])?(?:-only|-or-later|\+)?"),
-    ("lgpl-3.0", "gpl", r"(?:gnu )?lgpl[- ]?v?3(?:\.0)?(?:-only|-or-later|\+)?"),
-    ("lgpl", "lesser", r"(?:gnu )?(?:lesser|library) general public"),
-    ("gpl-2.0", "gpl", r"(?:gnu )?gpl[- ]?v?2(?:\.0)?(?:-only|-or-later|\+)?"),
-    ("gpl-3.0", "gpl", r"(?:gnu )?gpl[- ]?v?3(?:\.0)?(?:-only|-or-later|\+)?"),
-    ("gpl", "gpl", r"(?:gnu )?gpl"),
-    ("gpl", "general public", r"(?:gnu )?general public"),
-    ("gfdl", "free documentation", r"(?:gnu )?free documentation"),
-    ("mpl-1.1", "mozilla", r"mozilla public licen[cs]e,? (?:version |v\.? ?)?1\.1"),
-    ("mpl-2.0", "mozilla", r"mozilla public licen[cs]e,? (?:version |v\.? ?)?2\.0"),
-    ("mpl", "mozilla", r"mozilla public"),
-    ("epl-1.0", "eclipse", r"eclipse public licen[cs]e,? (?:- )?(?:version |v\.? ?)?1\.0"),
-    ("epl-2.0", "eclipse", r"eclipse public licen[cs]e,? (?:- )?(?:version |v\.? ?)?2\.0"),
-    ("epl", "eclipse", r"eclipse public"),
-    ("cddl", "development and distribution", r"common development and distribution"),
-    ("cpl", "common public", r"common public"),
-    ("eupl", "european union public", r"european union public"),
-    ("artistic", "artistic", r"(?:perl )?artistic(?: licen[cs]e)?(?: 2\.0)?"),
-    ("zlib", "zlib", r"zlib(?:/libpng)?"),
-    ("boost", "boost", r"boost software"),
-    ("unlicense", "unlicense", r"unlicense"),
-    ("wtfpl", "wtfpl", r"wtfpl"),
-    ("python", "python", r"python(?: software foundation)?"),
-    ("php", "php", r"php"),
-    ("ofl", "open font", r"(?:sil )?open font"),
-    ("openssl", "openssl", r"openssl"),
-    ("postgresql", "postgresql", r"postgresql"),
-    ("ms-pl", "microsoft public", r"microsoft public"),
-    ("ms-rl", "microsoft reciprocal", r"microsoft reciprocal"),
-    ("cc0", "cc0", r"cc0(?:[- ]1\.0)?"),
-    ("cc-by-nc-nd", "cc", r"cc[- ]by-nc-nd(?:[- ][1-4]\.0)?"),
-    ("cc-by-nc-sa", "cc", r"cc[- ]by-nc-sa(?:[- ][1-4]\.0)?"),
-    ("cc-by-nc", "cc", r"cc[- ]by-nc(?:[- ][1-4]\.0)?"),
-    ("cc-by-nd", "cc", r"cc[- ]by-nd(?:[- ][1-4]\.0)?"),
-    ("cc-by-sa", "cc", r"cc[- ]by-sa(?:[- ][1-4]\.0)?"),
-    ("cc-by", "cc", r"cc[- ]by(?:[- ][1-4]\.0)?"),
-    ("cc-by-sa", "creative commons", r"creative commons attribution[- ]share ?-?alike"),
-    ("cc-by-nc", "creative commons", r"creative commons attribution[- ]non-?commercial"),
-    ("cc-by", "creative commons", r"creative commons attribution"),
-    ("odbl", "open database", r"open database"),
-    ("proprietary", "proprietary", r"proprietary|commercial and proprietary"),
+    ("apache-1.1", r"apache(?: software)? licen[cs]e,? (?:version |v)?1\.1|apache-1\.1"),
+    ("apache-2.0", r"apache(?: software)?(?: licen[cs]e)?,? ?(?:version |v)?2(?:\.0)?|apache-2\.0"),
+    ("apache", r"apache(?: software)?"),
+    ("mit", r"mit|mit/x11|mit-0"),
+    ("isc", r"isc|internet systems consortium"),
+    ("bsd-2-clause", r"(?:simplified|freebsd|2-clause|two-clause) bsd|bsd[- ]2-clause"),
+    ("bsd-3-clause", r"(?:new|modified|revised|3-clause|three-clause) bsd|bsd[- ]3-clause"),
+    ("bsd-4-clause", r"(?:original|4-clause|four-clause) bsd|bsd[- ]4-clause"),
+    ("bsd", r"bsd(?:-style)?"),
+    ("agpl-3.0", r"(?:gnu )?agpl(?:[- ]?v?3(?:\.0)?)(?:-only|-or-later|\+)?"),
+    ("agpl", r"(?:gnu )?affero general public"),
+    ("lgpl-2.1", r"(?:gnu )?lgpl[- ]?v?2(?:\.[01])?(?:-only|-or-later|\+)?"),
+    ("lgpl-3.0", r"(?:gnu )?lgpl[- ]?v?3(?:\.0)?(?:-only|-or-later|\+)?"),
+    ("lgpl", r"(?:gnu )?(?:lesser|library) general public"),
+    ("gpl-2.0", r"(?:gnu )?gpl[- ]?v?2(?:\.0)?(?:-only|-or-later|\+)?"),
+    ("gpl-3.0", r"(?:gnu )?gpl[- ]?v?3(?:\.0)?(?:-only|-or-later|\+)?"),
+    ("gpl", r"(?:gnu )?gpl"),
+    ("gpl", r"(?:gnu )?general public"),
+    ("gfdl", r"(?:gnu )?free documentation"),
+    ("mpl-1.1", r"mozilla public licen[cs]e,? (?:version |v\.? ?)?1\.1"),
+    ("mpl-2.0", r"mozilla public licen[cs]e,? (?:version |v\.? ?)?2\.0"),
+    ("mpl", r"mozilla public"),
+    ("epl-1.0", r"eclipse public licen[cs]e,? (?:- )?(?:version |v\.? ?)?1\.0"),
+    ("epl-2.0", r"eclipse public licen[cs]e,? (?:- )?(?:version |v\.? ?)?2\.0"),
+    ("epl", r"eclipse public"),
+    ("cddl", r"common development and distribution"),
+    ("cpl", r"common public"),
+    ("eupl", r"european union public"),
+    ("artistic", r"(?:perl )?artistic(?: licen[cs]e)?(?: 2\.0)?"),
+    ("zlib", r"zlib(?:/libpng)?"),
+    ("boost", r"boost software"),
+    ("unlicense", r"unlicense"),
+    ("wtfpl", r"wtfpl"),
+    ("python", r"python(?: software foundation)?"),
+    ("php", r"php"),
+    ("ofl", r"(?:sil )?open font"),
+    ("openssl", r"openssl"),
+    ("postgresql", r"postgresql"),
+    ("ms-pl", r"microsoft public"),
+    ("ms-rl", r"microsoft reciprocal"),
+    ("cc0", r"cc0(?:[- ]1\.0)?"),
+    ("cc-by-nc-nd", r"cc[- ]by-nc-nd(?:[- ][1-4]\.0)?"),
+    ("cc-by-nc-sa", r"cc[- ]by-nc-sa(?:[- ][1-4]\.0)?"),
+    ("cc-by-nc", r"cc[- ]by-nc(?:[- ][1-4]\.0)?"),
+    ("cc-by-nd", r"cc[- ]by-nd(?:[- ][1-4]\.0)?"),
+    ("cc-by-sa", r"cc[- ]by-sa(?:[- ][1-4]\.0)?"),
+    ("cc-by", r"cc[- ]by(?:[- ][1-4]\.0)?"),
+    ("cc-by-sa", r"creative commons attribution[- ]share ?-?alike"),
+    ("cc-by-nc", r"creative commons attribution[- ]non-?commercial"),
+    ("cc-by", r"creative commons attribution"),
+    ("odbl", r"open database"),
+    ("proprietary", r"proprietary|commercial and proprietary"),
+]
+# SPDX identifiers that the names above don't cover, and their labels. They stand where names stand.
+SPDX = [
+    ("apache", r"apache-1\.0"),
+    ("mit", r"x11"),
+    ("bsd", r"0bsd|bsd-1-clause"),
+    ("agpl", r"agpl(?:-1\.0)?(?:-only|-or-later)?"),
+    ("lgpl", r"lgpl"),
+    ("gpl", r"gpl-1\.0(?:-only|-or-later|\+)?"),
+    ("gfdl", r"gfdl(?:-1\.[1-3])?(?:-only|-or-later)?"),
+    ("mpl-1.1", r"mpl[- ]?v?1\.1"),
+    ("mpl-2.0", r"mpl[- ]?v?2\.0"),
+    ("mpl", r"mpl(?:-1\.0)?"),
+    ("epl-1.0", r"epl[- ]?v?1\.0"),
+    ("epl-2.0", r"epl[- ]?v?2\.0"),
+    ("epl", r"epl"),
+    ("cddl", r"cddl(?:-1\.[01])?"),
+    ("cpl", r"cpl(?:-1\.0)?"),
+    ("eupl", r"eupl(?:-1\.[0-2])?"),
+    ("artistic", r"artistic-[12]\.0"),
+    ("zlib", r"libpng(?:-2\.0)?"),
+    ("boost", r"bsl-1\.0"),
+    ("python", r"python-2\.0|psf-2\.0"),
+    ("php", r"php-3\.01?"),
+    ("ofl", r"ofl(?:-1\.[01])?"),
+    ("ms-pl", r"ms-pl"),
+    ("ms-rl", r"ms-rl"),
+    ("odbl", r"odbl(?:-1\.0)?"),
 ]
 # Where a name may stand (``{}``): priority, how sure the detection is, and the pattern.
 SETTINGS = [
@@ -86,23 +115,21 @@ SETTINGS = [
     (3, 0.85, r"licen[cs]e:\s*(?:{})"),
     (2, 0.8, r"(?:{}) licen[cs]e"),
 ]
-# Signatures that hold no name: priority, certainty, label, keyword, pattern.
+# Signatures that hold no name: priority, certainty, label, pattern.
 PASSAGES = [
-    (4, 0.95, "mit", "permission is hereby granted", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
-    (4, 0.9, "isc", "permission to use", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose"),
-    (4, 0.9, "bsd", "redistribution and use", r"redistribution and use in source and binary forms"),
-    (4, 0.9, "public-domain", "public domain", r"(?:released|placed|dedicated) (?:in)?to the public domain"),
-    (3, 0.95, "apache-2.0", "apache.org", r"apache\.org/licenses/license-2\.0"),
-    (3, 0.95, "mit", "opensource.org", r"opensource\.org/licenses/mit"),
-    (3, 0.95, "gpl", "gnu.org", r"gnu\.org/licenses/(?:old-licenses/)?gpl"),
-    (3, 0.95, "cc-by", "creativecommons.org", r"creativecommons\.org/licenses/by/"),
-    (3, 0.95, "cc0", "creativecommons.org", r"creativecommons\.org/publicdomain/zero"),
-    (1, 0.6, "copyright", "copyright", r"copyright (?:\(c\)|©)? ?(?:19|20)[0-9]{2}"),
+    (4, 0.95, "mit", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
+    (4, 0.9, "isc", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose"),
+    (4, 0.9, "bsd", r"redistribution and use in source and binary forms"),
+    (4, 0.9, "public-domain", r"(?:released|placed|dedicated) (?:in)?to the public domain"),
+    (3, 0.95, "apache-2.0", r"apache\.org/licenses/license-2\.0"),
+    (3, 0.95, "mit", r"opensource\.org/licenses/mit"),
+    (3, 0.95, "gpl", r"gnu\.org/licenses/(?:old-licenses/)?gpl"),
+    (3, 0.95, "cc-by", r"creativecommons\.org/licenses/by/"),
+    (3, 0.95, "cc0", r"creativecommons\.org/publicdomain/zero"),
+    (1, 0.6, "copyright", r"copyright (?:\(c\)|©)? ?(?:19|20)[0-9]{2}"),
 ]
 # Phrases that always count, as consecutive words, and their labels.
 PHRASES = [("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved")]
-# A text without any of these holds no signature.
-GATES = ("licen", "under ", "subject to", "governed by", "permission", "redistribution", "public domain", "copyright")
 
 
 @dataclass(frozen=True)
@@ -110,28 +137,71 @@ class Rule:
     priority: int
     certainty: float
     label: str
-    keyword: str
+    gates: frozenset[str]
+    keywords: frozenset[str]
     find: re.Pattern
 
 
+_PART = re.compile(r"\(\?:|[()|]|\\s|\[[^]]*\](?:\{\d+\})?|\\?.", re.DOTALL)
+
+
+def needed(pattern: str) -> frozenset[str]:
+    """Strings of which every match of the pattern holds at least one; the set whose shortest string is longest.
+
+    Patterns may hold literals, ``\\s``, sets of characters, groups, alternatives, and ``?`` or ``*`` after any of them.
+    """
+    parts = _PART.findall(pattern)
+
+    def alternatives(at: int) -> tuple[frozenset[str], int]:
+        options, sets, run = [], [], ""
+        shortest = lambda strings: min(map(len, strings), default=0)
+        while True:
+            part = parts[at] if at < len(parts) else ")"
+            inner, after = alternatives(at + 1) if part in ("(?:", "(") else (None, at + 1)
+            loose = after < len(parts) and parts[after] in ("?", "*")
+            literal = inner is None and part not in (")", "|", "\\s") and part[0] != "["
+            if literal and not loose:
+                run += part[-1]
+            else:
+                sets, run = [*sets, frozenset([run])], ""
+                if inner and not loose:
+                    sets.append(inner)
+            if part in (")", "|"):
+                options.append(max(sets, key=shortest))
+                sets = []
+            if part == ")":
+                return frozenset().union(*options), at + 1
+            at = after + loose
+
+    return alternatives(0)[0]
+
+
 @lru_cache(1)
 def rules() -> list[Rule]:
     """All signatures, highest priority first; among equals, the license listed first."""
     made = [
-        Rule(priority, certainty, label, keyword, re.compile(r"(?<![a-z0-9])" + setting.format(name) + r"(?![a-z0-9])"))
+        Rule(priority, certainty, label, needed(setting.format("")), needed(name), re.compile(r"(?<![a-z0-9])" + setting.format(name) + r"(?![a-z0-9])"))
         for priority, certainty, setting in SETTINGS
-        for label, keyword, name in LICENSES
+        for label, name in LICENSES + SPDX
     ]
-    made += [Rule(*passage[:4], re.compile(passage[4])) for passage in PASSAGES]
+    made += [Rule(*passage[:3], needed(passage[3]), needed(passage[3]), re.compile(passage[3])) for passage in PASSAGES]
     return sorted(made, key=lambda rule: -rule.priority)
 
 
+@lru_cache(1)
+def _strings() -> tuple[frozenset[str], frozenset[str]]:
+    """Gates and keywords of all rules."""
+    return frozenset().union(*(rule.gates for rule in rules())), frozenset().union(*(rule.keywords for rule in rules()))
+
+
 def detect(text: str) -> list[tuple[int, int, str, float]]:
     """(start, end, label, certainty) of the detections that stand, in a lower-cased text."""
-    if not any(gate in text for gate in GATES):
+    gates = {gate for gate in _strings()[0] if gate in text}
+    if not gates:
         return []
-    held = {keyword for keyword in {rule.keyword for rule in rules()} if keyword in text}
-    found = [(rule, match.span()) for rule in rules() if rule.keyword in held for match in rule.find.finditer(text)]
+    keywords = {keyword for keyword in _strings()[1] if keyword in text}
+    passed = [rule for rule in rules() if not rule.gates.isdisjoint(gates) and not rule.keywords.isdisjoint(keywords)]
+    found = [(rule, match.span()) for rule in passed for match in rule.find.finditer(text)]
     kept, last, starts, reach = [], 0, [], [0]
     for rule, (start, end) in sorted(found, key=lambda x: (-x[0].priority, x[1][0], -x[1][1])):
         if not kept or kept[-1][4] != rule.priority:

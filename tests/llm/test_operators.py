@@ -169,6 +169,37 @@ def test_license_phrases_match_a_word_by_word_search(odd):
     assert odd.select(licenses.find_licenses(F.col("text"))).count() == 8
 
 
+def samples(pattern) -> list[str]:
+    """Texts that match a parsed regular expression: each alternative once, optional parts left out."""
+    texts = [""]
+    for kind, value in pattern:
+        match str(kind):
+            case "LITERAL":
+                more = [chr(value)]
+            case "IN":
+                more = [" " if str(value[0][0]) == "CATEGORY" else chr(value[0][1] if str(value[0][0]) == "LITERAL" else value[0][1][0])]
+            case "BRANCH":
+                more = [text for branch in value[1] for text in samples(branch)]
+            case "SUBPATTERN":
+                more = samples(value[3])
+            case "MAX_REPEAT":
+                more = [text * value[0] for text in samples(value[2])[: None if value[0] else 1]]
+            case _:
+                more = [""]
+        texts = [text + end for text in texts for end in more]
+    return texts
+
+
+def test_every_license_rule_finds_its_own_samples():
+    labels = lambda text: [x[2] for x in licenses.detect(text)]
+    for rule in licenses.rules():
+        for text in samples(re._parser.parse(rule.find.pattern)):
+            assert rule.label in labels(text), (rule.label, text)
+    texts = ["see creativecommons.org/publicdomain/zero", "the gnu library general public license", "the internet systems consortium license",
+             "spdx-license-identifier: mpl-2.0", "spdx-license-identifier: epl-2.0"]
+    assert [labels(text) for text in texts] == [["cc0"], ["lgpl"], ["isc"], ["mpl-2.0"], ["epl-2.0"]]
+
+
 def test_toxicity_and_quality_on_held_out_rows(spark, odd, nothing, data_root):
     source = os.path.join(data_root, "sf0.1")
     docs, labels = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("documents", "labels"))

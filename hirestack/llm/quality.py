@@ -1,8 +1,8 @@
 """Text quality by the votes of the nearest labelled texts in a latent-semantic space.
 
-The terms of a text are its short runs of characters by kind (letters, digits, each sign) and the number of word
-pairs that it repeats; they tell prose from tables, shouting, junk and repetition in any language. Terms are weighted by
-rarity and reduced by a truncated singular value decomposition. The labelled vectors are broadcast; their number
+The terms of a text are its words, its short runs of characters by kind (letters, digits, each sign) and the number of word
+pairs that it repeats. Words tell what a text says; the others tell prose from tables, shouting, junk and repetition in any language. Terms are
+weighted by their rarity in all documents and reduced by a truncated singular value decomposition. The labelled vectors are broadcast; their number
 is a parameter. Each text is compared with all of them by exact cosine, in blocks.
 """
 
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from hirestack.llm.text import byte_slices, mix, steady_sample, word_hashes
 
-TERMS = 1 << 11
+PATTERNS = 1 << 11
+WORDS = 1 << 12
+TERMS = PATTERNS + WORDS
 SAMPLE = 4000
 DIMENSIONS = 48
 NEIGHBOURS = 25
@@ -30,15 +32,16 @@ _KIND[[*range(48, 58)]], _KIND[[*range(65, 91)]], _KIND[[*range(97, 123), *range
 
 
 def term_counts(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Counts of each text's terms; bucket 0 has its repeated word pairs."""
+    """Counts of each text's terms: bucket 0 has its repeated word pairs, the last ``WORDS`` its words."""
     for _, data, offsets in byte_slices(texts):
         words, at = word_hashes(data, offsets)
         pairs = mix(words[:-1] * np.uint64(3) + words[1:]) if len(words) else words
         kinds = _KIND[data].astype(np.uint64)
         runs = kinds[:-3] | (kinds[1:-2] << np.uint64(8)) | (kinds[2:-1] << np.uint64(16)) | (kinds[3:] << np.uint64(24))
-        terms = (mix(runs) % np.uint64(TERMS - 1)).astype(np.int64) + 1
+        terms = (mix(runs) % np.uint64(PATTERNS - 1)).astype(np.int64) + 1
+        named = (words % np.uint64(WORDS)).astype(np.int64) + PATTERNS
         for (a, b), (begin, end) in zip(zip(offsets[:-1], offsets[1:]), zip(at[:-1], at[1:])):
-            counts = np.bincount(terms[a : max(a, b - 3)], minlength=TERMS)
+            counts = np.bincount(np.concatenate([terms[a : max(a, b - 3)], named[begin:end]]), minlength=TERMS)
             own = pairs[begin : max(begin, end - 1)]
             counts[0] = 4 * (len(own) - len(np.unique(own)))
             yield counts
@@ -95,10 +98,27 @@ def _leading(matrix: np.ndarray, dimensions: int) -> np.ndarray:
     return basis
 
 
-def fit_quality_model(labelled: DataFrame) -> QualityModel:
+def term_rarity(documents: DataFrame) -> np.ndarray:
+    """Weight of each term, from the share of ``documents`` (text) that hold it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(TERMS + 1, np.int64)
+        for batch in batches:
+            held[-1] += len(batch)
+            for counts in term_counts(batch.column(0)):
+                held[:-1] += counts > 0
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(TERMS + 1)), pa.array(held)], ["term", "n"])
+
+    sums = documents.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    held = np.zeros(TERMS + 1)
+    held[sums["term"].to_numpy()] = sums["n"].to_numpy()
+    return (np.log((1 + held[-1]) / (1 + held[:-1])) + 0.1).astype(np.float32)
+
+
+def fit_quality_model(labelled: DataFrame, documents: DataFrame | None = None) -> QualityModel:
     """Learn from ``labelled`` (doc_id, text, quality 0/1), all of which the driver and every worker hold.
 
-    Bound the rows before. Rows with a null label or text teach nothing; without any row every text scores 0.5.
+    The rarity of terms comes from all ``documents`` (text), if given. Bound the labelled rows before. Rows with a null label or text teach nothing; without any row every text scores 0.5.
     """
 
     @F.arrow_udf("binary")
@@ -109,7 +129,7 @@ def fit_quality_model(labelled: DataFrame) -> QualityModel:
     if not len(rows):
         return QualityModel(np.ones(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((1, 1), np.float32), np.array([0.5]))
     matrix = np.frombuffer(b"".join(rows["terms"].to_pylist()), "<u2").reshape(-1, TERMS)
-    rarity = (np.log((1 + len(matrix)) / (1 + (matrix > 0).sum(0))) + 0.1).astype(np.float32)
+    rarity = term_rarity(labelled if documents is None else documents)
     model = QualityModel(rarity, _leading(QualityModel.weigh(matrix, rarity), DIMENSIONS), np.zeros(0), rows["quality"].to_numpy().astype(np.float64))
     model.vectors = model.place(matrix)
     return model
@@ -120,6 +140,6 @@ def document_quality(spark: SparkSession, source: str, sample: int = SAMPLE) ->
     documents, labels = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     chosen = steady_sample(labels.where(~held_out & F.col("quality").isNotNull()).select("doc_id", "quality"), "doc_id", sample)
-    model = fit_quality_model(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+    model = fit_quality_model(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), documents)
     scored = documents.select("doc_id", held_out.alias("held_out"), model.predict(spark, F.col("text")).alias("score"))
     return scored.select("*", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))

@@ -215,6 +215,15 @@ def test_toxicity_and_quality_on_held_out_rows(spark, odd, nothing, data_root):
     assert quality.fit_quality_model(none).scores(pa.array(["a", None])).tolist() == pytest.approx([0.5, 0.5])
 
 
+def test_quality_tells_texts_of_one_shape_apart_by_their_words(spark):
+    # Invented rows: good and bad texts differ in their words only, not in length or form.
+    swap = str.maketrans("abcdefghijklmnopqrstuvwxyz", "qwertyuiopasdfghjklzxcvbnm")
+    rows = [(2 * k + good, prose(k, 80) if good else prose(k, 80).translate(swap), good) for k in range(60) for good in (0, 1)]
+    model = quality.fit_quality_model(spark.createDataFrame(rows, "doc_id long, text string, quality int"))
+    good, bad = model.scores(pa.array([prose(500, 80), prose(500, 80).translate(swap)]))
+    assert good > 0.8 and bad < 0.2
+
+
 def test_near_duplicate_classes(spark, odd, nothing):
     text = prose(9, 200).split()
     edited = lambda k: " ".join("changed" if i == 7 * k else w for i, w in enumerate(text))

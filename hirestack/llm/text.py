@@ -55,10 +55,10 @@ def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
     pa.default_memory_pool().release_unused()
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end byte of each word; a word never runs on into the next row."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, signs: np.ndarray = _WORD) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of each word; a word never runs on into the next row. ``signs`` tells which bytes belong to words."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _WORD[data]
+    inside[1:-1] = signs[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
     starts = inside[1:-1] & (~inside[:-2] | first[:-1])
@@ -66,9 +66,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, signs: np.ndarray = _WORD) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each word, and the row offsets into these hashes."""
-    starts, ends = word_spans(data, offsets)
+    starts, ends = word_spans(data, offsets, signs)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data + np.uint64(1)) * _power(_BASE, len(data)), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _power(_BACK, len(data) + 1)[starts])

@@ -34,8 +34,8 @@ _SIGNS[[32, *range(9, 14)]] = False
 _BASES = np.array([0xD1342543DE82EF95, 0xAF251AF3B0F025B5], np.uint64)
 _INDEX_BITS = np.uint64(26)
 _NONE = np.uint64(2**64 - 1)
-BLOCKS = "doc_id long, version long, first int, windows int, leader long, name_a long, name_b long"
-WINDOWS = "doc_id long, name_a long, name_b long, place int, window_a long, window_b long"
+BLOCKS = "doc_id long, version int, first int, windows int, leader long, name long"
+WINDOWS = "doc_id long, leader long, name long, place int, window_a long, window_b long"
 
 
 class Names:
@@ -95,7 +95,7 @@ def leaders(name: np.ndarray, low: np.ndarray, high: np.ndarray, size: int, wind
 
 
 def blocks(words: np.ndarray, offsets: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, ...]:
-    """First word, number of windows, name of the leader's surroundings and two names of the block's words, for each block.
+    """First word, number of windows, name of the leader's surroundings and name of the block's words, for each block.
 
     ``words`` are the hashed words of documents that begin at ``offsets``. Documents shorter than a window have no block.
     """
@@ -103,7 +103,7 @@ def blocks(words: np.ndarray, offsets: np.ndarray, window: int = WINDOW) -> tupl
     ends = np.repeat(offsets[1:], np.diff(offsets))
     starts = np.flatnonzero(np.arange(len(words)) + window <= ends)
     if not len(starts):
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 3
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
     name, low, high = symbols(a, offsets)
     leader = leaders(name, low, high, len(words), window)[starts]
     alone = leader == _NONE
@@ -113,12 +113,11 @@ def blocks(words: np.ndarray, offsets: np.ndarray, window: int = WINDOW) -> tupl
     first, count = starts[begins], np.diff(np.append(begins, len(starts)))
     symbol = np.where(alone[begins], 0, leader[begins] & ((np.uint64(1) << _INDEX_BITS) - np.uint64(1))).astype(np.int64)
     around = b.of(np.where(alone[begins], first, low[symbol]), np.where(alone[begins], first + window, high[symbol]))
-    last = first + count - 1 + window
-    return first, count, around, a.of(first, last), b.of(first, last)
+    return first, count, around, a.of(first, first + count - 1 + window)
 
 
-def write_blocks(documents: DataFrame, path: str, window: int = WINDOW) -> None:
-    """Write the blocks of ``documents`` (doc_id, version, text) to ``path``."""
+def found_blocks(documents: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The blocks of ``documents`` (doc_id, version, text)."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,14 +129,15 @@ def write_blocks(documents: DataFrame, path: str, window: int = WINDOW) -> None:
                 columns = [ids[row + at], versions[row + at], (first - offsets[at]).astype(np.int32), count.astype(np.int32), *(x.view(np.int64) for x in names)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], [c.split(" ")[0] for c in BLOCKS.split(", ")])
 
-    documents.select("doc_id", "version", "text").mapInArrow(found, BLOCKS).write.parquet(path)
+    return documents.select("doc_id", "version", "text").mapInArrow(found, BLOCKS)
 
 
-def write_windows(documents: DataFrame, path: str, window: int = WINDOW) -> None:
-    """Write two names for each window of the listed blocks of ``documents`` (doc_id, text, blocks) to ``path``."""
+def named_windows(documents: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Two names for each window of the listed blocks of ``documents`` (doc_id, text, blocks); a null list has none."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column(2).is_valid())
             ids, listed = batch.column(0).to_numpy(), batch.column(2)
             sizes = listed.value_lengths().to_numpy()
             first, count, *names = (x.to_numpy() for x in listed.flatten().flatten())
@@ -153,7 +153,7 @@ def write_windows(documents: DataFrame, path: str, window: int = WINDOW) -> None
                 columns = [ids[row + owner[block]], *(x[mine][block] for x in names), place.astype(np.int32), *named]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], [c.split(" ")[0] for c in WINDOWS.split(", ")])
 
-    documents.select("doc_id", "text", "blocks").mapInArrow(found, WINDOWS).write.parquet(path)
+    return documents.select("doc_id", "text", "blocks").mapInArrow(found, WINDOWS)
 
 
 def kept_words(text: Column, spans: Column, window: int = WINDOW) -> Column:
@@ -181,22 +181,26 @@ def kept_words(text: Column, spans: Column, window: int = WINDOW) -> Column:
 
 
 def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(doc_id, version, spans) of ``documents`` (doc_id, version, text) that hold windows which also start in a document with a smaller doc_id."""
-    path, names = fresh_dir(documents.sparkSession, "repeats"), ["name_a", "name_b"]
-    write_blocks(documents, f"{path}/blocks", window)
-    found = documents.sparkSession.read.parquet(f"{path}/blocks")
+    """(doc_id, version, spans) of ``documents`` (doc_id, version, text) that hold windows which also start in a document with a smaller doc_id.
 
-    copies = found.groupBy("leader", *names).agg(F.min(F.struct("doc_id", "version", "first", "windows")).alias("least"), F.max("doc_id").alias("last"))
+    Blocks are found twice, first to see which leaders stand in several documents: only theirs are written. The windows of blocks are named within
+    the returned query, which joins ``documents`` by (doc_id, version). A query that does so again shuffles the texts once for both.
+    """
+    path, key, same = fresh_dir(documents.sparkSession, "repeats") + "/blocks", ["leader", "name"], ["window_a", "window_b"]
+    usable = documents.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    shared = found_blocks(usable, window).groupBy("leader").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("last"))
+    found_blocks(usable, window).join(shared.where("earliest < last").select("leader"), "leader").write.parquet(path)
+    found = documents.sparkSession.read.parquet(path)
+
+    copies = found.groupBy(*key).agg(F.min(F.struct("doc_id", "version", "first", "windows")).alias("least"), F.max("doc_id").alias("last"))
     several = copies.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1").select("leader")
-    listed = F.collect_list(F.struct("least.first", "least.windows", *names)).alias("blocks")
+    listed = F.collect_list(F.struct("least.first", "least.windows", *key)).alias("blocks")
     compared = copies.join(several, "leader", "left_semi").groupBy("least.doc_id", "least.version").agg(listed)
-    write_windows(documents.join(compared, ["doc_id", "version"]), f"{path}/windows", window)
-
-    windows, same = documents.sparkSession.read.parquet(f"{path}/windows"), ["window_a", "window_b"]
+    windows = named_windows(documents.join(compared, ["doc_id", "version"], "left"), window)
     earliest = windows.groupBy(*same).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("last")).where("earliest < last")
-    single = windows.join(earliest, same).where("doc_id > earliest").groupBy(*names).agg(F.collect_list("place").alias("places"))
-    repeated = copies.select(*names, "least.doc_id", "last").join(single, names, "left").where("last > doc_id OR places IS NOT NULL")
-    spans = found.join(repeated.select(*names, F.col("doc_id").alias("earliest"), "places"), names).where("doc_id > earliest OR places IS NOT NULL")
+    single = windows.join(earliest, same).where("doc_id > earliest").groupBy(*key).agg(F.collect_list("place").alias("places"))
+    repeated = copies.select(*key, "least.doc_id", "last").join(single, key, "left").where("last > doc_id OR places IS NOT NULL")
+    spans = found.join(repeated.select(*key, F.col("doc_id").alias("earliest"), "places"), key).where("doc_id > earliest OR places IS NOT NULL")
     span = F.struct("first", "windows", F.when(F.col("doc_id") == F.col("earliest"), F.col("places")).alias("places"))
     return spans.groupBy("doc_id", "version").agg(F.collect_list(span).alias("spans"))
 
@@ -208,8 +212,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     passage stays in the document with the smallest doc_id only. Rows with equal doc_ids don't take words from one another, and rows without
     one keep theirs and take none. A null text has no words.
     """
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
-    spans = repeated_spans(rows.where("doc_id IS NOT NULL AND text IS NOT NULL"), window)
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), "text")
+    spans = repeated_spans(rows, window)
     whole = rows.join(spans, ["doc_id", "version"], "left").withColumn("kept", kept_words(F.col("text"), F.col("spans"), window))
     return whole.select("doc_id", "kept.n_words", "kept.n_removed", "kept.kept_sha256")
 

@@ -70,22 +70,24 @@ DEFAULT_TAGS = ("outdoor", "wet")
 
 
 def equipment_tag_search(spark: SparkSession, source, tags=DEFAULT_TAGS, mode: str = "all") -> DataFrame:
-    """Equipment whose tags contain all (``mode='all'``) or any of the given tags, exact text."""
+    """Equipment whose tags contain all (``mode='all'``) or any of the given tags, exact text.
+
+    A null tag list never matches. Without given tags, all other items match in mode 'all' and none in mode 'any'.
+    """
     if mode not in ("all", "any"):
         raise ValueError("mode is 'all' or 'any'")
     t = tables_of(spark, source)
     wanted = sorted(set(tags))
     q = F.array(*[F.lit(x) for x in wanted]) if wanted else F.array().cast("array<string>")
     matched = F.size(F.array_intersect(F.col("tags"), q))
-    has_tags = F.col("tags").isNotNull() & (F.size("tags") > 0)
     hit = (matched == len(wanted)) if mode == "all" else (matched > 0)
-    return t.equipment.where(has_tags & hit).select("equipment_id", "asset_id", matched.cast("int").alias("matched"))
+    return t.equipment.where(F.col("tags").isNotNull() & hit).select("equipment_id", "asset_id", matched.cast("int").alias("matched"))
 
 
 EQUIPMENT_TAG_SEARCH_SQL = """
 SELECT equipment_id, asset_id, len(list_intersect(list_distinct(tags), {tags}))::INT AS matched
 FROM equipment
-WHERE tags IS NOT NULL AND len(tags) > 0 AND len(list_intersect(list_distinct(tags), {tags})) = len({tags})
+WHERE tags IS NOT NULL AND len(list_intersect(list_distinct(tags), {tags})) = len({tags})
 """
 
 

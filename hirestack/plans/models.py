@@ -152,7 +152,9 @@ def moving_average_forecast(counts: DataFrame, cutoff: dt.date, window: int = WI
 
 
 def weekly_demand_forecast(spark: SparkSession, source, cutoff: dt.date | None = None) -> DataFrame:
-    """Bookings per region for the four weeks after ``cutoff`` (default: the last event week).
+    """Bookings per region for the four weeks after ``cutoff`` (a day of its last week).
+
+    By default that is the last week that ended before the newest booking was made: later weeks are still being booked.
 
     The same method fitted four weeks earlier is scored against the last four
     actual weeks; that mean absolute error goes to the metrics table.
@@ -160,7 +162,7 @@ def weekly_demand_forecast(spark: SparkSession, source, cutoff: dt.date | None =
     t = tables_of(spark, source)
     counts = weekly_counts(t)
     if cutoff is None:
-        cutoff = counts.agg(F.max("week_start")).first()[0]
+        cutoff = t.bookings.agg(F.date_sub(F.date_trunc("week", F.max("created_at")).cast("date"), 7)).first()[0]
     if cutoff is None:
         return spark.createDataFrame([], "region_id bigint, week_start date, forecast double")
     cutoff = cutoff - dt.timedelta(days=cutoff.weekday())

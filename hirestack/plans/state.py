@@ -90,7 +90,7 @@ def booking_status_dwell(spark: SparkSession, source) -> DataFrame:
 
     Consecutive feed rows with the same status form one stay; a stay ends at the
     first later row with another status; the last stay of a booking is open and
-    left out.
+    left out. ``change_id``, that of a stay's first row, tells apart stays that start at the same time.
     """
     t = tables_of(spark, source)
     # a booking has no more stays than stored feed rows, so one size check serves both steps
@@ -103,7 +103,7 @@ def booking_status_dwell(spark: SparkSession, source) -> DataFrame:
         "next_changed_at", "left_at").where(F.col("left_at").isNotNull())
     micros = F.unix_micros("left_at") - F.unix_micros("changed_at")
     return starts.select(
-        "booking_id", "status", F.col("changed_at").alias("entered_at"), "left_at",
+        "change_id", "booking_id", "status", F.col("changed_at").alias("entered_at"), "left_at",
         F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("dwell_seconds"),
     )
 
@@ -115,7 +115,7 @@ o AS (SELECT *, LAG(status) OVER w AS prev_status, ROW_NUMBER() OVER w AS rn
 s AS (SELECT booking_id, status, changed_at, change_id,
              LEAD(changed_at) OVER (PARTITION BY booking_id ORDER BY changed_at, change_id) AS left_at
       FROM o WHERE rn = 1 OR prev_status IS DISTINCT FROM status)
-SELECT booking_id, status, changed_at AS entered_at, left_at,
+SELECT change_id, booking_id, status, changed_at AS entered_at, left_at,
        ((epoch_us(left_at) - epoch_us(changed_at)) // 1000000)::BIGINT AS dwell_seconds
 FROM s WHERE left_at IS NOT NULL
 """

@@ -4,8 +4,8 @@ A booking's feed is short (a handful of changes), so its rows are kept in the
 state store keyed by ``booking_id`` and the booking is re-derived whenever a
 row arrives, in any order. Each update emits the booking's complete derived
 rows tagged with a ``version`` (rows seen so far); readers keep, per booking,
-the rows of the highest version. A row older than one already applied for its
-booking is also emitted as ``late`` for the side table.
+the rows of the highest version. A row received after a later change of its
+booking is also emitted as ``late`` for the side table, however the feed is cut into batches.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ OUTPUT_SCHEMA = (
     "completions long, spent decimal(22,2), last_completed_at timestamp"
 )
 STATE_SCHEMA = "rows string"
-FEED_COLUMNS = ["booking_id", "change_id", "status", "changed_by", "changed_at", "total_amount"]
+FEED_COLUMNS = ["booking_id", "change_id", "status", "changed_by", "changed_at", "total_amount", "received_at"]
 
 
 def _micros(ts: pd.Series) -> list[int]:
@@ -48,21 +48,17 @@ def derive(key, pdfs, state):
     """Merge new feed rows into the booking's state and emit its derived rows."""
     booking_id = int(key[0])
     known = json.loads(state.get[0]) if state.exists else {}
-    before_max = max((tuple(v[:2]) for v in known.values()), default=None)
-    late = []
     for pdf in pdfs:
         if pdf.empty:
             continue
-        micros = _micros(pdf["changed_at"])
-        for cid, st, by, at, amt in zip(pdf["change_id"], pdf["status"], pdf["changed_by"], micros, pdf["total_amount"]):
+        feed = zip(pdf["change_id"], pdf["status"], pdf["changed_by"], _micros(pdf["changed_at"]), pdf["total_amount"], _micros(pdf["received_at"]))
+        for cid, st, by, at, amt, received in feed:
             cid = int(cid)
             if str(cid) in known:
                 continue
             row = [at, cid, None if st is None else str(st), None if pd.isna(by) else int(by),
-                   None if amt is None else str(amt)]
+                   None if amt is None else str(amt), received]
             known[str(cid)] = row
-            if before_max is not None and (at, cid) < before_max:
-                late.append(row)
     state.update((json.dumps(known),))
     version = len(known)
     rows = sorted(known.values(), key=lambda r: (r[0], r[1]))
@@ -91,9 +87,12 @@ def derive(key, pdfs, state):
             last_done = cur[0] if last_done is None else max(last_done, cur[0])
     out.append(_row("completion", booking_id, version, completions=completions, spent=spent,
                     last_completed_at=_ts(last_done)))
-    for r in late:
-        out.append(_row("late", booking_id, version, change_id=r[1], new_status=r[2], changed_by=r[3],
-                        changed_at=_ts(r[0])))
+    overtaken = None  # earliest receipt of all later changes
+    for r in reversed(rows):
+        if overtaken is not None and overtaken < r[5]:
+            out.append(_row("late", booking_id, version, change_id=r[1], new_status=r[2], changed_by=r[3],
+                            changed_at=_ts(r[0])))
+        overtaken = r[5] if overtaken is None else min(overtaken, r[5])
     yield pd.DataFrame(out)
 
 

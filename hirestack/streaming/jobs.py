@@ -90,8 +90,7 @@ def stream_status_change_log(spark: SparkSession, source, out_root: str | None =
     """
     out = _run_booking_state(spark, source, "status_change_log", out_root, max_files_per_trigger)
     rows = out.read("derived", OUTPUT_SCHEMA)
-    late = rows.where(F.col("kind") == "late").select("booking_id", "change_id", "new_status", "changed_at",
-                                                      "batch_id").distinct()
+    late = latest_version(rows).where(F.col("kind") == "late").select("booking_id", "change_id", "new_status", "changed_at", "batch_id")
     late.write.mode("overwrite").parquet(out.path("late_rows"))
     return latest_version(rows).where(F.col("kind") == "log").select(
         "change_id", "booking_id", "old_status", "new_status", "changed_by", "changed_at")

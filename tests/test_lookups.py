@@ -3,6 +3,7 @@
 import pytest
 
 from hirestack.plans import lookups as lk
+from hirestack.sources.catalog import Tables
 from tests.compare import assert_same_rows
 
 
@@ -38,6 +39,8 @@ def test_equipment_tag_search_any(spark, sf_dir):
     assert all_rows <= set(any_rows)
     assert all(1 <= m <= 2 for m in any_rows.values())
     assert lk.equipment_tag_search(spark, sf_dir, tags=[], mode="any").count() == 0
+    tagged = Tables(spark, sf_dir).equipment.where("tags IS NOT NULL").count()
+    assert lk.equipment_tag_search(spark, sf_dir, tags=[]).count() == tagged  # empty lists too
 
 
 def test_top_customers_by_spend(spark, sf_dir, duck):

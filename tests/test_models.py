@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hirestack.plans import models
 from hirestack.sources.catalog import Tables
+from hirestack.sources.schema import SCHEMAS
 
 
 def test_cancellation_risk_model(spark, sf_dir):
@@ -38,6 +39,15 @@ def test_weekly_demand_forecast(spark, sf_dir):
     assert len(rows) == len(regions) * models.HORIZON_WEEKS
 
 
+def test_forecast_starts_after_the_last_fully_booked_week(spark):
+    made = [dt.datetime(2024, 3, 3, 9), dt.datetime(2024, 3, 6, 9)]  # a Sunday and the Wednesday after it
+    rows = [{"booking_id": i, "region_id": 1, "status": "confirmed", "event_date": dt.date(2024, 2, 26 + i), "created_at": at} for i, at in enumerate(made)]
+    for count, first in ((1, dt.date(2024, 2, 26)), (2, dt.date(2024, 3, 4))):
+        history = spark.createDataFrame([{**rows[0], "event_date": dt.date(2024, 2, 19)}, *rows[:count]], SCHEMAS["bookings"])
+        weeks = [r.week_start for r in models.weekly_demand_forecast(spark, Tables.of(spark, bookings=history)).collect()]
+        assert min(weeks) == first
+
+
 def test_moving_average_known_series(spark):
     monday = dt.date(2024, 1, 1)
     rows = [(1, monday + dt.timedelta(weeks=i), 4) for i in range(8)] + [(2, monday + dt.timedelta(weeks=7), 8)]

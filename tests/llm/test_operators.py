@@ -114,6 +114,26 @@ def test_embedding_links_match_brute_force(spark):
     assert embedding_dedup.embedding_links(spark, spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+@pytest.mark.parametrize("common", [0, 1, 2, 3])
+def test_links_of_vectors_that_share_a_direction(common):
+    rnd = np.random.default_rng(common)
+    base = rnd.normal(size=(3000, 64)) / 8
+    vectors = np.concatenate([base, base + 0.25 * rnd.normal(size=(3000, 64)) / 8]) + common * np.eye(64)[0]
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    close = np.triu(vectors @ vectors.T >= embedding_dedup.COSINE, 1)
+    chunks = embedding_dedup.learn_codes(vectors, len(vectors)).chunks(vectors)
+    met = np.zeros_like(close)
+    for table in chunks.T:
+        met |= table[:, None] == table
+    assert (met & close).sum() >= 0.95 * close.sum() > 1000
+
+
+def test_vectors_of_each_length_link_among_themselves(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.01, 0.0]), (5, [2.0, 0.0, 0.0]), (6, [0.0, 1.0])]
+    got = embedding_dedup.embedding_links(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {1: (1, 1), 2: (1, 1), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6)}
+
+
 def test_personal_data_by_form():
     # Invented addresses and numbers.
     text = "Write a.b@x-y.org or call +27 (0)82 555-0101, card 4111 1111 1111 1111, host 10.0.0.256 or 10.0.0.25."

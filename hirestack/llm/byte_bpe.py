@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hirestack.llm.pieces import PieceEncoder
 from hirestack.llm.text import list_array
 
-MAX_STATES = 1 << 17
+MAX_STATES = 3 << 16
 MAX_FITS = 1 << 18
 RANK_FILE = "byte_bpe_50k.tiktoken"
 DECODE_STEP = 1 << 14
@@ -165,6 +165,13 @@ def _tokens(ranks: bytes) -> list[bytes]:
     return tokens
 
 
+@lru_cache(1)
+def _encoder(ranks: bytes) -> PieceEncoder:
+    """The encoder of this process: its states and pieces are kept from one task to the next."""
+    machine = Transducer(parse_ranks(ranks))
+    return PieceEncoder(lambda piece: machine.encode(piece.encode()))
+
+
 class ByteBpe:
     """Encode and decode columns with the ranks in ``path`` (a file that the driver can read).
 
@@ -182,8 +189,7 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            machine = Transducer(parse_ranks(ranks.value))
-            encoder = PieceEncoder(lambda piece: machine.encode(piece.encode()))
+            encoder = _encoder(ranks.value)
             for texts in batches:
                 yield list_array(list(encoder.column(texts)), pa.int32())
                 pa.default_memory_pool().release_unused()

@@ -71,10 +71,11 @@ class PieceEncoder:
         self.split = splitter(SPLIT_PATTERN)
         self.uneven = re.compile(r"\s (?:\s|\Z)").search
         self.pieces = RecentIds(lambda piece: array("i", encode(piece)).tobytes())
-        self.words = RecentIds(lambda word: self.pieces[" " + word] if word.isalpha() else self._matched(" " + word))
+        self.words = RecentIds(lambda word: self.pieces.encode(" " + word) if word.isalpha() else self._matched(" " + word))
 
     def _matched(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+        words, pieces = self.words, self.pieces  # a piece that is a word after a space is kept once, as that word
+        return b"".join([words[p[1:]] if p[0] == " " and p[1:].isalpha() else pieces[p] for p in self.split(text)])
 
     def encode(self, text: str) -> np.ndarray:
         if self.uneven(text):

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestack.llm.text import byte_slices, mix, word_hashes
-from hirestack.session import fresh_dir
+from hirestack.session import checkpointed, fresh_dir
 
 WINDOW = 50
 ROUNDS = 5
@@ -189,7 +189,8 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     path, key, same = fresh_dir(documents.sparkSession, "repeats") + "/blocks", ["leader", "name"], ["window_a", "window_b"]
     usable = documents.where("doc_id IS NOT NULL AND text IS NOT NULL")
     shared = found_blocks(usable, window).groupBy("leader").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("last"))
-    found_blocks(usable, window).join(shared.where("earliest < last").select("leader"), "leader").write.parquet(path)
+    shared = checkpointed(shared.where("earliest < last").select("leader"))  # apart from the join, which may then split a hot leader
+    found_blocks(usable, window).join(shared, "leader").write.parquet(path)
     found = documents.sparkSession.read.parquet(path)
 
     copies = found.groupBy(*key).agg(F.min(F.struct("doc_id", "version", "first", "windows")).alias("least"), F.max("doc_id").alias("last"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +81,9 @@ def _byte_characters() -> dict[int, str]:
     return {byte: chr(256 + i) for i, byte in enumerate(others)}
 
 
+@lru_cache(1)
 def _encoder(tokenizer: str) -> PieceEncoder:
+    """The encoder of this process: its pieces are kept from one task to the next."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +28,18 @@ def publish(df: DataFrame, *name: str, partition_by: list[str] | None = None) ->
     return spark.read.parquet(path)
 
 
-def publish_set(spark: SparkSession, tables: dict[str, DataFrame], *name: str) -> dict[str, DataFrame]:
+def publish_set(spark: SparkSession, tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]], *name: str) -> dict[str, DataFrame]:
     """Write ``tables`` as the newest version of the set ``name`` and read them back.
 
-    The set becomes current only when all its tables are written, and earlier sets stay readable.
+    The set becomes current only when all its tables are written, and earlier sets stay readable. A table may also be a function
+    that makes it from the tables written before it.
     """
-    folder = fresh_dir(spark, *name, "versions")
+    folder, written = fresh_dir(spark, *name, "versions"), {}
     for table, df in tables.items():
-        df.write.parquet(f"{folder}/{table}")
+        (df(written) if callable(df) else df).write.parquet(f"{folder}/{table}")
+        written[table] = spark.read.parquet(f"{folder}/{table}")
     _make_current(spark, folder, *name)
-    return {table: spark.read.parquet(f"{folder}/{table}") for table in tables}
+    return written
 
 
 def _make_current(spark: SparkSession, path: str, *name: str) -> None:

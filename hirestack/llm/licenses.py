@@ -2,7 +2,8 @@
 
 Each license has names, and each name is looked for in several settings: a machine-readable tag, a grant
 ("licensed under ..."), a title ("the ... license") or a link. A rule only runs on texts that hold strings which
-all its matches need; these are read off its pattern.
+all its matches need; these are read off its pattern. Line breaks, indents and comment marks between words count as one
+space, so a header may be wrapped and stand in a comment.
 Where detections overlap, the rule of higher priority wins, and a detection inside a longer one of the same
 priority is dropped.
 """
@@ -10,7 +11,7 @@ priority is dropped.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import accumulate
@@ -194,8 +195,23 @@ def _strings() -> tuple[frozenset[str], frozenset[str]]:
     return frozenset().union(*(rule.gates for rule in rules())), frozenset().union(*(rule.keywords for rule in rules()))
 
 
+# White space other than a single space, with the comment marks that open the next line.
+_WRAP = re.compile(r"\s(?:(?<! )|(?=\s))\s*(?:(?:[*#;%>|]+|//+|--+|dnl|rem)\s+)*")
+
+
+def unwrapped(text: str) -> tuple[str, list[int], list[int]]:
+    """The text with one space for each wrap; and the places after these spaces, in the new text and in the old one."""
+    parts, new, old = [], [0], [0]
+    for wrap in _WRAP.finditer(text):
+        parts.append(text[old[-1] : wrap.start()])
+        new.append(new[-1] + len(parts[-1]) + 1)
+        old.append(wrap.end())
+    return " ".join([*parts, text[old[-1] :]]), new, old
+
+
 def detect(text: str) -> list[tuple[int, int, str, float]]:
     """(start, end, label, certainty) of the detections that stand, in a lower-cased text."""
+    text, new, old = unwrapped(text)
     gates = {gate for gate in _strings()[0] if gate in text}
     if not gates:
         return []
@@ -211,7 +227,8 @@ def detect(text: str) -> list[tuple[int, int, str, float]]:
             continue
         kept.append((start, end, rule.label, rule.certainty, rule.priority))
         last = max(last, end)
-    return [x[:4] for x in sorted(kept)]
+    place = lambda at: at + old[(k := bisect_right(new, at) - 1)] - new[k]
+    return [(place(start), place(end - 1) + 1, label, certainty) for start, end, label, certainty, _ in sorted(kept)]
 
 
 def phrase_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

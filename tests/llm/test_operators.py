@@ -220,6 +220,23 @@ def test_every_license_rule_finds_its_own_samples():
     assert [labels(text) for text in texts] == [["cc0"], ["lgpl"], ["isc"], ["mpl-2.0"], ["epl-2.0"]]
 
 
+@pytest.mark.parametrize("label, header", [
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\n{}License, v. 2.0. If a copy of the MPL was not"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any\n{}purpose with or without fee is hereby granted"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a\n{}copy of this software"),
+    ("bsd", "Redistribution and use in source and binary\n{}forms, with or without modification"),
+    ("apache-2.0", 'Licensed under the Apache License,\n{}Version 2.0 (the "License")'),
+    ("gpl", "redistribute it and/or modify it under the terms of the GNU General\n{}Public License as published by the Free Software Foundation"),
+])
+@pytest.mark.parametrize("margin", ["", "   ", " * ", "# ", "// ", ";; ", "\t\r\n-- "])
+def test_wrapped_license_headers(label, header, margin):
+    text = "first line\n" + margin + header.format(margin)
+    found = licenses.detect(text.lower())
+    assert [x[2] for x in found] == [label]
+    start, end = found[0][:2]
+    assert text[start].strip() and text[end - 1].strip() and margin in text[start:end]
+
+
 def test_toxicity_and_quality_on_held_out_rows(spark, odd, nothing, data_root):
     source = os.path.join(data_root, "sf0.1")
     docs, labels = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("documents", "labels"))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirestack.functions.enums import BOOKING_STATUS, PAYMENT_STATUS
-from hirestack.session import work_dir
+from hirestack.session import source_key
 from hirestack.sources.catalog import tables_of
 from hirestack.sources.schema import SCHEMAS
+from hirestack.sources.sinks import publish_set
 from hirestack.operators.lookup import small_lookup
 
 # Declared column defaults of the operational schema (NOW() becomes the load time).
@@ -74,19 +75,17 @@ def validate_bookings(raw: DataFrame, customers: DataFrame) -> DataFrame:
 def ingest_bookings_validated(spark: SparkSession, source, raw_path: str | None = None) -> DataFrame:
     """Load raw bookings with the declared schema; accepted rows to the table, the rest to quarantine.
 
-    Both outputs are overwritten as a whole, so a rerun after a stop replaces
-    them instead of adding rows twice.
+    All outputs are published as one set: readers never see accepted and rejected rows of different runs, and what an earlier run
+    returned stays readable.
     """
     t = tables_of(spark, source)
     raw = spark.read.schema(SCHEMAS["bookings"]).parquet(raw_path or t.path("bookings"))
-    checked = validate_bookings(raw, t.customer_profiles)
-    path = work_dir(spark, "ingest", "bookings_checked")
-    checked.write.mode("overwrite").parquet(path)
-    checked = spark.read.parquet(path)
-    checked.where(F.col("reject_reason").isNull()).drop("reject_reason").write.mode("overwrite").parquet(
-        work_dir(spark, "tables", "bookings_accepted"))
-    checked.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
-        work_dir(spark, "quality", "quarantine", "bookings_rejected"))
+    written = publish_set(spark, {
+        "checked": validate_bookings(raw, t.customer_profiles),
+        "accepted": lambda done: done["checked"].where(F.col("reject_reason").isNull()).drop("reject_reason"),
+        "rejected": lambda done: done["checked"].where(F.col("reject_reason").isNotNull()),
+    }, "ingest", "bookings", source_key(source))
+    checked = written["checked"]
     return checked.select("booking_id", "reject_reason")
 
 

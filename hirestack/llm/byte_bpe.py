@@ -165,6 +165,11 @@ def _tokens(ranks: bytes) -> list[bytes]:
     return tokens
 
 
+def _decode(tokens: list[bytes], ids: np.ndarray) -> str:
+    decoder = StreamDecoder(tokens)
+    return "".join([decoder.feed(ids[i : i + DECODE_STEP].tolist()) for i in range(0, len(ids), DECODE_STEP)]) + decoder.feed([], final=True)
+
+
 @lru_cache(1)
 def _encoder(ranks: bytes) -> PieceEncoder:
     """The encoder of this process: its states and pieces are kept from one task to the next."""
@@ -196,29 +201,38 @@ class ByteBpe:
 
         return ids(text)
 
+    def round_trip(self, text: Column) -> Column:
+        """struct<ids: array<int>, decoded: string>: the ids, and the text that they decode to; one worker does both."""
+        ranks = self.ranks
+
+        @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+        def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder, tokens = _encoder(ranks.value), _tokens(ranks.value)
+            for texts in batches:
+                ids = list(encoder.column(texts))
+                decoded = pa.array([_decode(tokens, x) for x in ids], pa.string())
+                yield pa.StructArray.from_arrays([list_array(ids, pa.int32()), decoded], ["ids", "decoded"])
+                pa.default_memory_pool().release_unused()
+
+        return coded(text)
+
     def decode(self, ids: Column) -> Column:
         """The text of array<int> ids."""
         ranks = self.ranks
 
         @F.arrow_udf("string")
         def text(column: pa.Array) -> pa.Array:
-            tokens, out = _tokens(ranks.value), []
-            values = column.flatten().to_numpy(zero_copy_only=False)
+            tokens, values = _tokens(ranks.value), column.flatten().to_numpy(zero_copy_only=False)
             ends = np.cumsum([len(x) if x.is_valid else 0 for x in column])
-            for begin, end in zip([0, *ends[:-1]], ends):
-                decoder = StreamDecoder(tokens)
-                parts = [decoder.feed(values[i : min(i + DECODE_STEP, end)].tolist()) for i in range(begin, end, DECODE_STEP)]
-                out.append("".join(parts) + decoder.feed([], final=True))
-            return pa.array(out, pa.string())
+            return pa.array([_decode(tokens, values[begin:end]) for begin, end in zip([0, *ends[:-1]], ends)], pa.string())
 
         return text(ids)
 
 
 def encode_documents(spark: SparkSession, documents: DataFrame, rank_file: str, keep_text: bool = False) -> DataFrame:
     """(doc_id, ids, decoded) of ``documents`` (doc_id, text), ``decoded`` being the text made from the ids; with ``keep_text``, text too."""
-    bpe = ByteBpe(spark, rank_file)
-    coded = documents.select("doc_id", *["text"][: int(keep_text)], bpe.encode(F.col("text")).alias("ids"))
-    return coded.withColumn("decoded", bpe.decode(F.col("ids")))
+    kept = ["doc_id", *["text"][: int(keep_text)]]
+    return documents.select(*kept, ByteBpe(spark, rank_file).round_trip(F.col("text")).alias("coded")).select(*kept, "coded.ids", "coded.decoded")
 
 
 def byte_bpe_round_trip(spark: SparkSession, source: str, rank_file: str | None = None) -> DataFrame:

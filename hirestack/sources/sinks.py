@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from hirestack.session import fresh_dir, work_dir
 
@@ -52,6 +53,15 @@ def current_path(spark: SparkSession, *name: str) -> str:
     return spark.read.parquet(work_dir(spark, *name, "log")).orderBy(F.desc("published_at")).first()["path"]
 
 
+def all_published(spark: SparkSession, tables: list[str], *name: str) -> dict[str, DataFrame]:
+    """``tables`` with the rows of all published versions of a set, for sets of which each version adds rows. Empty if there is none yet."""
+    try:
+        folders = [row["path"] for row in spark.read.parquet(work_dir(spark, *name, "log")).select("path").collect()]
+    except AnalysisException:
+        return {}
+    return {table: spark.read.parquet(*(f"{folder}/{table}" for folder in folders)) for table in tables}
+
+
 def published(spark: SparkSession, *name: str) -> DataFrame:
     """The newest published version of the table ``name``."""
     return spark.read.parquet(current_path(spark, *name))

@@ -32,7 +32,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def _power(base: np.uint64, n: int) -> np.ndarray:
     """1, base, base squared and so on modulo 2**64; the longest table made so far is kept."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         steps = np.full(max(n, SLICE_BYTES), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps)

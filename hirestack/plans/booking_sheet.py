@@ -65,7 +65,6 @@ def import_booking_sheet(sheet: DataFrame, t: Tables, name: str, as_of: dt.datet
     """
     spark, place = sheet.sparkSession, ("booking_sheets", name)
     known = all_published(spark, ["orders", "rejected", "bookings", "booking_line_items"], *place)
-    lines = with_key(sheet, "asset_id", t.equipment, "asset_id", "equipment_id")
 
     def following(table: str, key: str) -> int:
         stored = [t.get(table).select(key), *([known[table].select(key)] if known else [])]
@@ -85,7 +84,7 @@ def import_booking_sheet(sheet: DataFrame, t: Tables, name: str, as_of: dt.datet
 
     def line_items(done: dict[str, DataFrame]) -> DataFrame:
         values = [F.col(c).alias(as_) for as_, c in LINE_VALUES.items() if c in sheet.columns]
-        rows = lines.select("order_no", "equipment_id", *values).join(done["orders"].select("order_no", "booking_id"), "order_no")
+        rows = done["lines"].select("order_no", "equipment_id", *values).join(done["orders"].select("order_no", "booking_id"), "order_no")
         numbered = number_rows(rows, ["booking_id", "equipment_id", "line_total"], following("booking_line_items", "line_id"), name="line_id")
         return fill_defaults(numbered, "booking_line_items", as_of)
 
@@ -97,5 +96,6 @@ def import_booking_sheet(sheet: DataFrame, t: Tables, name: str, as_of: dt.datet
         return rows.join(told, F.col("order_no").eqNullSafe(F.col("told")) & (F.col("reject_reason") == F.col("why")), "left_anti")
 
     written = publish_set(spark, {
-        "read": read_orders(lines, t), "orders": new_orders, "bookings": bookings, "booking_line_items": line_items, "rejected": rejected}, *place)
+        "lines": with_key(sheet, "asset_id", t.equipment, "asset_id", "equipment_id"), "read": lambda done: read_orders(done["lines"], t),
+        "orders": new_orders, "bookings": bookings, "booking_line_items": line_items, "rejected": rejected}, *place)
     return written["read"].select("order_no", "customer_id", "region_id", "line_count", "subtotal", "reject_reason")

@@ -186,7 +186,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: float
 
     more = _links_beside_pivots(members, measured, classes, sets, rarity, furthest)
     if not more.isEmpty():
-        classes = linked_components(classes.select("id", "component").union(more))
+        classes = linked_components(more.union(classes.select("id", "component")))
 
     placed = nodes.select("copy", "doc_id").join(classes.withColumnRenamed("id", "copy"), "copy", "left").withColumn("component", F.coalesce("component", "copy"))
     least = placed.groupBy("component").agg(F.min("doc_id").alias("class_id"))

@@ -281,6 +281,13 @@ def test_texts_far_from_the_one_they_are_compared_with_still_link(spark):
     assert {r.doc_id: r.class_id for r in classes} == {i: i // 100 * 100 for i, _ in rows}
 
 
+def test_stored_documents_beside_another_group_have_one_kept_row_each(spark, tmp_path):
+    shared, ends = prose(70, 165), [prose(71, 35), prose(72, 35)]
+    rows = [(100 * group + k, f"{shared} {ends[group]} last{k}") for group, size in ((0, 12), (1, 6)) for k in range(size)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(r.doc_id for r in near_dedup.document_classes(spark, str(tmp_path)).where("kept").collect()) == [0, 100]
+
+
 def test_rows_without_an_id_of_their_own_are_kept(spark):
     rows = [(None, prose(k, 60)) for k in range(5)] + [(7, prose(20, 60)), (7, prose(21, 60)), (8, prose(21, 60)), (None, prose(20, 60)), (None, prose(1, 60)), (9, None)]
     kept = near_dedup.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()

@@ -34,10 +34,10 @@ def ordered_feed(changes: DataFrame, split: bool | None = None) -> DataFrame:
         "has_prev", F.col("seq") > 1)
 
 
-def transitions(changes: DataFrame) -> DataFrame:
-    """Feed rows that have a previous row, with ``old_status`` and ``new_status``."""
+def transitions(changes: DataFrame, split: bool | None = None) -> DataFrame:
+    """Feed rows that have a previous row, with ``old_status`` and ``new_status``; ``split`` as in ``ordered_feed``."""
     return (
-        ordered_feed(changes)
+        ordered_feed(changes, split)
         .where(F.col("has_prev"))
         .select("change_id", "booking_id", "changed_at", "changed_by", "total_amount", "op",
                 F.col("prev_status").alias("old_status"), F.col("status").alias("new_status"))

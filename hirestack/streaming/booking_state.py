@@ -1,110 +1,36 @@
-"""Per-booking streaming state over the change feed (``applyInPandasWithState``).
+"""The booking change feed, kept as it streams in, and what follows from the order of a booking's changes.
 
-A booking's feed is short (a handful of changes), so its rows are kept in the
-state store keyed by ``booking_id`` and the booking is re-derived whenever a
-row arrives, in any order. Each update emits the booking's complete derived
-rows tagged with a ``version`` (rows seen so far); readers keep, per booking,
-the rows of the highest version. A row received after a later change of its
-booking is also emitted as ``late`` for the side table, however the feed is cut into batches.
+Each batch stores its rows as they are. The order-dependent results (status log, completions, transitions) are derived from all stored
+rows by the operators that the batch jobs use, so a late row counts as if it had come in time, and no booking's history sits in one task's memory.
 """
 
 from __future__ import annotations
 
-import json
-from decimal import Decimal
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
+from hirestack.operators.feed import transitions
+from hirestack.operators.neighbours import has_hot_key
 
-DONE = ("completed", "cancelled")
+FEED_COLUMNS = ["booking_id", "change_id", "op", "status", "changed_by", "changed_at", "total_amount", "received_at"]
+FEED_SCHEMA = ("booking_id long, change_id long, op string, status string, changed_by long, changed_at timestamp, "
+               "total_amount decimal(12,2), received_at timestamp")
 
-OUTPUT_SCHEMA = (
-    "kind string, booking_id long, version long, change_id long, old_status string, new_status string, "
-    "changed_by long, changed_at timestamp, total_amount decimal(12,2), event string, "
-    "completions long, spent decimal(22,2), last_completed_at timestamp"
-)
-STATE_SCHEMA = "rows string"
-FEED_COLUMNS = ["booking_id", "change_id", "status", "changed_by", "changed_at", "total_amount", "received_at"]
 
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Stored feed ``rows`` (with ``batch_id``), each change once, as it first came."""
+    first = F.min(F.struct("batch_id", "received_at", *[c for c in FEED_COLUMNS[2:] if c != "received_at"])).alias("first")
+    return rows.groupBy("booking_id", "change_id").agg(first).select("booking_id", "change_id", "first.*")
 
-def _micros(ts: pd.Series) -> list[int]:
-    return (pd.to_datetime(ts).astype("int64") // 1000).tolist()
 
+def stored_transitions(rows: DataFrame) -> DataFrame:
+    """Changes that follow an earlier one of their booking, with ``old_status`` and ``new_status``."""
+    return transitions(first_deliveries(rows), has_hot_key(rows, "booking_id"))
 
-def _row(kind, booking_id, version, **kw):
-    base = {"kind": kind, "booking_id": booking_id, "version": version, "change_id": None, "old_status": None,
-            "new_status": None, "changed_by": None, "changed_at": None, "total_amount": None, "event": None,
-            "completions": None, "spent": None, "last_completed_at": None}
-    base.update(kw)
-    return base
 
-
-def _ts(micros):
-    return None if micros is None else pd.Timestamp(micros * 1000)
-
-
-def derive(key, pdfs, state):
-    """Merge new feed rows into the booking's state and emit its derived rows."""
-    booking_id = int(key[0])
-    known = json.loads(state.get[0]) if state.exists else {}
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        feed = zip(pdf["change_id"], pdf["status"], pdf["changed_by"], _micros(pdf["changed_at"]), pdf["total_amount"], _micros(pdf["received_at"]))
-        for cid, st, by, at, amt, received in feed:
-            cid = int(cid)
-            if str(cid) in known:
-                continue
-            row = [at, cid, None if st is None else str(st), None if pd.isna(by) else int(by),
-                   None if amt is None else str(amt), received]
-            known[str(cid)] = row
-    state.update((json.dumps(known),))
-    version = len(known)
-    rows = sorted(known.values(), key=lambda r: (r[0], r[1]))
-    out = [_row("touch", booking_id, version)]
-    completions, spent, last_done = 0, None, None
-    for prev, cur in zip(rows, rows[1:]):
-        old, new = prev[2], cur[2]
-        amount = None if cur[4] is None else Decimal(cur[4])
-        if old != new:
-            out.append(_row("log", booking_id, version, change_id=cur[1], old_status=old, new_status=new,
-                            changed_by=cur[3], changed_at=_ts(cur[0])))
-        if old is None:
-            continue
-        event = None
-        if new == "in_delivery" and old != "in_delivery":
-            event = "U"
-        elif new in DONE and old not in DONE:
-            event = "F"
-        elif new == "confirmed" and old != "confirmed":
-            event = "R"
-        if event:
-            out.append(_row("transition", booking_id, version, change_id=cur[1], changed_at=_ts(cur[0]), event=event))
-        if new == "completed" and old != "completed":
-            completions += 1
-            spent = amount if spent is None else spent + (amount or 0)
-            last_done = cur[0] if last_done is None else max(last_done, cur[0])
-    out.append(_row("completion", booking_id, version, completions=completions, spent=spent,
-                    last_completed_at=_ts(last_done)))
-    overtaken = None  # earliest receipt of all later changes
-    for r in reversed(rows):
-        if overtaken is not None and overtaken < r[5]:
-            out.append(_row("late", booking_id, version, change_id=r[1], new_status=r[2], changed_by=r[3],
-                            changed_at=_ts(r[0])))
-        overtaken = r[5] if overtaken is None else min(overtaken, r[5])
-    yield pd.DataFrame(out)
-
-
-def booking_state_stream(feed: DataFrame) -> DataFrame:
-    """Derived rows per booking (kinds touch, log, transition, completion, late) as the feed streams in."""
-    return feed.select(*FEED_COLUMNS).groupBy("booking_id").applyInPandasWithState(
-        derive, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
-def latest_version(rows: DataFrame) -> DataFrame:
-    """Rows of each booking's current derivation: highest version, from the last batch that emitted it."""
-    from pyspark.sql import functions as F
-    top = rows.where(F.col("kind") == "touch").groupBy("booking_id").agg(
-        F.max(F.struct("version", "batch_id")).alias("v")).select("booking_id", "v.version", "v.batch_id")
-    return rows.join(top, ["booking_id", "version", "batch_id"], "left_semi")
+def late_changes(rows: DataFrame) -> DataFrame:
+    """Changes received after a later change of their booking, however the feed was cut into batches."""
+    later = Window.partitionBy("booking_id").orderBy(F.desc("changed_at"), F.desc("change_id")).rowsBetween(Window.unboundedPreceding, -1)
+    overtaken = first_deliveries(rows).withColumn("overtaken", F.min("received_at").over(later))
+    return overtaken.where(F.col("overtaken") < F.col("received_at")).select(
+        "booking_id", "change_id", F.col("status").alias("new_status"), "changed_at", "batch_id")

@@ -4,6 +4,7 @@ import itertools
 import random
 
 from hirestack.functions.text import trigram_set, trigrams
+from hirestack.operators import similarity
 from hirestack.operators.similarity import similarity_self_join
 from hirestack.plans import customers as cu
 from tests.compare import assert_same_rows
@@ -64,6 +65,15 @@ def test_similarity_join_with_a_hot_identical_set(spark):
     assert sum(1 for v in got.values() if v == 1.0) == 60 * 59 // 2
 
 
+def test_similarity_join_compares_in_blocks_without_shuffling_pairs(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK", 8)
+    sets = {i: {"ab", "bc", f"x{i % 7}", f"y{i % 5}"} for i in range(60)}
+    pairs = similarity_self_join(spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id long, grams array<string>"), 0.6)
+    assert "hashpartitioning(id_a" not in pairs._jdf.queryExecution().executedPlan().toString()
+    want = {(i, j): len(sets[i] & sets[j]) / len(sets[i] | sets[j]) for i, j in itertools.combinations(sets, 2)}
+    assert {(r.id_a, r.id_b): r.similarity for r in pairs.collect()} == {pair: value for pair, value in want.items() if value >= 0.6}
+
+
 def test_customer_identity_components(spark, sf_dir, duck):
     assert_same_rows(cu.customer_identity_components(spark, sf_dir), duck, cu.CUSTOMER_IDENTITY_COMPONENTS_SQL)
 

@@ -39,20 +39,20 @@ def splitter(pattern: str) -> Callable[[str], list[str]]:
 class RecentIds(dict):
     """Text to packed 32-bit ids, encoded when first asked for.
 
-    Up to ``KEPT_PIECES`` recent texts are kept, and as many before them, so that a text in steady use is never
+    Up to ``kept`` recent texts are kept, and as many before them, so that a text in steady use is never
     forgotten; long ones are not kept.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], kept: int = KEPT_PIECES):
         super().__init__()
-        self.encode, self.older = encode, {}
+        self.encode, self.kept, self.older = encode, kept, {}
 
     def __missing__(self, text: str) -> bytes:
         ids = self.older.get(text)
         if ids is None:
             ids = self.encode(text)
         if len(text) <= LONGEST_KEPT:
-            if len(self) >= KEPT_PIECES:
+            if len(self) >= self.kept:
                 self.older = dict(self)
                 self.clear()
             self[text] = ids
@@ -67,11 +67,18 @@ class PieceEncoder:
     a space between other white space, or between white space and its end, is matched as a whole.
     """
 
-    def __init__(self, encode: Callable[[str], Iterable[int]]):
+    def __init__(self, encode: Callable[[str], Iterable[int]], kept: int = KEPT_PIECES):
         self.split = splitter(SPLIT_PATTERN)
-        self.uneven = re.compile(r"\s (?:\s|\Z)").search
-        self.pieces = RecentIds(lambda piece: array("i", encode(piece)).tobytes())
-        self.words = RecentIds(lambda word: self.pieces.encode(" " + word) if word.isalpha() else self._matched(" " + word))
+        self.uneven = re.compile(r" (?<=\s )(?:\s|\Z)").search
+        self.pieces = RecentIds(lambda piece: array("i", encode(piece)).tobytes(), kept)
+        self.words = RecentIds(self._after_space, kept)
+
+    def _after_space(self, word: str) -> bytes:
+        if word.isalpha():
+            return self.pieces.encode(" " + word)
+        if word[:-1].isalpha():  # one sign, digit or white space after letters is a piece of its own
+            return self.words[word[:-1]] + self.pieces[word[-1]]
+        return self._matched(" " + word)
 
     def _matched(self, text: str) -> bytes:
         words, pieces = self.words, self.pieces  # a piece that is a word after a space is kept once, as that word

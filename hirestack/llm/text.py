@@ -7,7 +7,9 @@ doesn't grow with the size of an Arrow batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import gc
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,24 @@ _BACK = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _powers = {}
+_encoders = {}
+
+
+def kept_encoder(make: Callable[[Any], Any], model: Any) -> Any:
+    """``make(model)``, kept in this process with all that it learns, so that the next task goes on with it.
+
+    A process keeps one encoder, until it is given texts to hash: the encoder's memory is then free for that work.
+    """
+    if (make, model) not in _encoders:
+        _release_encoder()
+        _encoders[make, model] = make(model)
+    return _encoders[make, model]
+
+
+def _release_encoder() -> None:
+    if _encoders:
+        _encoders.clear()
+        gc.collect()  # an encoder's states refer to each other
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -41,6 +61,7 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
 
 def byte_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, UTF-8 bytes, row offsets into them) for runs of rows of about ``limit`` bytes; null is empty."""
+    _release_encoder()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
         return

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import os
 import zlib
+from codecs import charmap_decode
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestack.llm.pieces import PieceEncoder
-from hirestack.llm.text import list_array
+from hirestack.llm.text import kept_encoder, list_array
 from hirestack.session import fresh_dir
 
 BLOCK = 4096
 SEGMENT = 1 << 18
 FIT_SHARE = 0.95
 END_ID = 2
+KEPT_PIECES = 1 << 19
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEGMENTS = "part int, segment int, first long, keys array<long>, lengths array<int>, block_starts array<int>, blocks binary"
 _HEAD = np.dtype([("least", "<u4"), ("count", "<u2"), ("exceptions", "<u2"), ("width", "u1")])
@@ -41,7 +42,7 @@ def pack_block(ids: np.ndarray, fit_share: float = FIT_SHARE) -> bytes:
     width = fitting.bit_length()
     high = rest.astype(np.uint64) >> np.uint64(width)
     at = np.flatnonzero(high)
-    bits = np.unpackbits(rest.view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
+    bits = np.unpackbits(rest.view(np.uint8).reshape(-1, 4)[:, : (width + 7) // 8], axis=1, bitorder="little")[:, :width]
     head = np.array([(least, len(ids), len(at), width)], _HEAD)
     return b"".join((head.tobytes(), np.packbits(bits, bitorder="little").tobytes(), at.astype("<u2").tobytes(), high[at].astype("<u4").tobytes()))
 
@@ -52,9 +53,9 @@ def unpack_block(data: bytes, start: int = 0) -> np.ndarray:
     count, width, exceptions = int(head["count"]), int(head["width"]), int(head["exceptions"])
     at = start + _HEAD.itemsize
     size = (count * width + 7) // 8
-    bits = np.zeros((count, 32), np.uint8)
+    bits = np.zeros((count, 16 if width <= 16 else 32), np.uint8)
     bits[:, :width] = np.unpackbits(np.frombuffer(data, np.uint8, size, at), count=count * width, bitorder="little").reshape(count, width)
-    ids = np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel().astype(np.uint32)
+    ids = np.packbits(bits, axis=1, bitorder="little").view(f"<u{bits.shape[1] // 8}").ravel().astype(np.uint32)
     places = np.frombuffer(data, "<u2", exceptions, at + size)
     high = np.frombuffer(data, "<u4", exceptions, at + size + 2 * exceptions)
     ids[places] |= (high.astype(np.uint64) << np.uint64(width)).astype(np.uint32)
@@ -75,20 +76,18 @@ def unpack_ids(starts: list[int], blocks: bytes, begin: int = 0, end: int | None
     return np.concatenate([*found, np.zeros(0, np.uint32)])[begin - skipped : None if end is None else end - skipped].astype(np.uint32)
 
 
-def _byte_characters() -> dict[int, str]:
-    """The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, the others from U+0100 on."""
+def _byte_characters() -> str:
+    """The character that stands for each byte in byte-level vocabularies: printable ones for themselves, the others from U+0100 on."""
     others = [*range(33), *range(127, 161), 173]
-    return {byte: chr(256 + i) for i, byte in enumerate(others)}
+    return "".join([chr(256 + others.index(byte)) if byte in others else chr(byte) for byte in range(256)])
 
 
-@lru_cache(1)
 def _encoder(tokenizer: str) -> PieceEncoder:
-    """The encoder of this process: its pieces are kept from one task to the next."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     model, characters = Tokenizer.from_str(tokenizer).model, _byte_characters()
-    return PieceEncoder(lambda piece: [token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(characters))])
+    return PieceEncoder(lambda piece: [token.id for token in model.tokenize(charmap_decode(piece.encode(), "strict", characters)[0])], KEPT_PIECES)
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, parts: int | None = None) -> None:
@@ -102,7 +101,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int =
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number, first = _encoder(model.value), TaskContext.get().partitionId(), 0, 0
+        encoder, part, number, first = kept_encoder(_encoder, model.value), TaskContext.get().partitionId(), 0, 0
         keys, texts, size = [], [], 0
 
         def flush() -> pa.RecordBatch:

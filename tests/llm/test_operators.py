@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hirestack.llm import byte_bpe, decontaminate, embedding_dedup, language, licenses, near_dedup, pii, quality, token_blocks, toxicity
 from hirestack.llm.pieces import SPLIT_PATTERN, PieceEncoder
+from hirestack.llm.text import kept_encoder, row_words
 
 WORDS = "river stone garden window paper silver winter market bridge candle forest letter mirror copper engine ladder".split()
 SCHEMA = "doc_id long, text string, score double, language string"
@@ -67,6 +68,20 @@ def test_texts_cut_at_spaces_give_the_same_pieces():
         assert [pieces[i] for i in encoder.encode(text)] == regex.findall(SPLIT_PATTERN, text)
 
 
+def test_an_encoder_is_kept_until_texts_are_hashed():
+    first = kept_encoder(list, "ab")
+    assert kept_encoder(list, "ab") is first
+    list(row_words(pa.array(["some words"])))
+    assert kept_encoder(list, "ab") is not first
+
+
+def test_a_word_with_a_sign_after_it_is_encoded_once():
+    pieces = []
+    encoder = PieceEncoder(lambda piece: pieces.append(piece) or [len(pieces) - 1])
+    encoder.encode("a word, a word. a word")
+    assert sorted(pieces) == [" a", " word", ",", ".", "a"]
+
+
 def test_streamed_characters_wait_for_their_bytes():
     decoder = byte_bpe.StreamDecoder([bytes([b]) for b in range(256)])
     parts = [decoder.feed([b]) for b in "aé🙂".encode()]

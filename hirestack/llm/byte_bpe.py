@@ -35,13 +35,17 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
 
 
 class _State:
-    """``ways``: for each point where a coming token may begin, its offset in ``open`` and the tokens up to it."""
+    """``ways``: for each point where a coming token may begin, its offset in ``open`` and the tokens up to it.
 
-    __slots__ = ("last", "open", "ways", "rest", "moves")
+    ``moves`` has, for a byte, the next state and the tokens settled by going there; for a byte string of one byte, the tokens still to
+    be written if the text ends with it.
+    """
+
+    __slots__ = ("last", "open", "ways", "moves")
 
     def __init__(self, last: int, open_bytes: bytes, ways: tuple[tuple[int, tuple[int, ...]], ...]):
-        self.last, self.open, self.ways, self.rest = last, open_bytes, ways, ways[-1][1]
-        self.moves: dict[int, tuple[_State, tuple[int, ...]]] = {}
+        self.last, self.open, self.ways = last, open_bytes, ways
+        self.moves: dict[int | bytes, tuple] = {}
 
 
 class Transducer:
@@ -101,24 +105,30 @@ class Transducer:
         if left < 0:
             return True
         if (fits := self._fits.get((left, right))) is None:
-            rank_of, firsts = self.ranks.get, self._edge(right)[0]
-            crossing = any(
-                (rank := rank_of(a + b)) is not None and rank <= a_end and rank <= b_end for a, a_end in self._edge(left)[1] for b, b_end in firsts
-            )
-            fits = self._fits[left, right] = not crossing or self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
+            fits = self._fits[left, right] = not self._crossing(left, right) or self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
         return fits
 
+    def _crossing(self, left: int, right: int) -> bool:
+        rank_of, firsts = self.ranks.get, self._edge(right)[0]
+        for a, a_end in self._edge(left)[1]:
+            for b, b_end in firsts:
+                if (rank := rank_of(a + b)) is not None and rank <= a_end and rank <= b_end:
+                    return True
+        return False
+
+    def _newest(self, state: _State, data: bytes) -> tuple[int, ...]:
+        """The tokens that follow the last one written, up to the end of ``data``: the state's open bytes and one more."""
+        last, rank_of = state.last, self.ranks.get
+        for at, path in state.ways:
+            if (token := rank_of(data[at:])) is not None and self._may_follow(path[-1] if path else last, token):
+                return *path, token
+        raise ValueError(f"no token ends with byte {data[-1]}")
+
     def _move(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
         """Make the state that follows, and the tokens that are settled by going there."""
-        data, last, rank_of, prefixes = state.open + bytes((byte,)), state.last, self.ranks.get, self.prefixes
-        ways, newest = [], None
-        for way in state.ways:
-            at, path = way
-            claimed = data[at:]
-            if newest is None and (token := rank_of(claimed)) is not None and self._may_follow(path[-1] if path else last, token):
-                newest = *path, token
-            if claimed in prefixes:
-                ways.append(way)
+        data, last, prefixes = state.open + bytes((byte,)), state.last, self.prefixes
+        newest = self._newest(state, data)
+        ways = [way for way in state.ways if data[way[0] :] in prefixes]
         ways.append((len(data), newest))
         settled = () if ways[0][0] == 0 else newest if len(ways) == 1 else os.path.commonprefix([path for _, path in ways])
         if settled:
@@ -137,11 +147,14 @@ class Transducer:
         if len(self._states) > MAX_STATES:
             self._reset()
         state, out = self._start, []
-        for byte in data:
+        for byte in data[:-1]:
             state, settled = state.moves.get(byte) or self._move(state, byte)
             if settled:
                 out += settled
-        out += state.rest
+        if end := data[-1:]:  # nothing follows the last byte, so it needs no state of its own
+            if (rest := state.moves.get(end)) is None:
+                rest = state.moves[end] = self._newest(state, state.open + end)
+            out += rest
         return out
 
 

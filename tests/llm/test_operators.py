@@ -82,6 +82,14 @@ def test_a_word_with_a_sign_after_it_is_encoded_once():
     assert sorted(pieces) == [" a", " word", ",", ".", "a"]
 
 
+def test_no_state_is_made_for_the_end_of_a_text(rank_file):
+    with open(rank_file, "rb") as file:
+        machine = byte_bpe.Transducer(byte_bpe.parse_ranks(file.read()))
+    before = len(machine._states)
+    assert machine.encode(b"t") == machine.merge(b"t") and machine.encode(b"") == []
+    assert len(machine._states) == before
+
+
 def test_streamed_characters_wait_for_their_bytes():
     decoder = byte_bpe.StreamDecoder([bytes([b]) for b in range(256)])
     parts = [decoder.feed([b]) for b in "aé🙂".encode()]

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestack.llm.pieces import PieceEncoder
-from hirestack.llm.text import list_array
+from hirestack.llm.text import kept_encoder, list_array
 
 MAX_STATES = 3 << 16
 MAX_FITS = 1 << 18
@@ -183,9 +183,7 @@ def _decode(tokens: list[bytes], ids: np.ndarray) -> str:
     return "".join([decoder.feed(ids[i : i + DECODE_STEP].tolist()) for i in range(0, len(ids), DECODE_STEP)]) + decoder.feed([], final=True)
 
 
-@lru_cache(1)
 def _encoder(ranks: bytes) -> PieceEncoder:
-    """The encoder of this process: its states and pieces are kept from one task to the next."""
     machine = Transducer(parse_ranks(ranks))
     return PieceEncoder(lambda piece: machine.encode(piece.encode()))
 
@@ -207,7 +205,7 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _encoder(ranks.value)
+            encoder = kept_encoder(_encoder, ranks.value)
             for texts in batches:
                 yield list_array(list(encoder.column(texts)), pa.int32())
                 pa.default_memory_pool().release_unused()
@@ -220,7 +218,7 @@ class ByteBpe:
 
         @F.arrow_udf("struct<ids: array<int>, decoded: string>")
         def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder, tokens = _encoder(ranks.value), _tokens(ranks.value)
+            encoder, tokens = kept_encoder(_encoder, ranks.value), _tokens(ranks.value)
             for texts in batches:
                 ids = list(encoder.column(texts))
                 decoded = pa.array([_decode(tokens, x) for x in ids], pa.string())

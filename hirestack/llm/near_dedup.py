@@ -202,7 +202,7 @@ def _links_beside_pivots(members: DataFrame, measured: DataFrame, classes: DataF
     """
     away = measured.withColumnsRenamed({"a": "copy", "b": "pivot"})
     known = members.where("copy != pivot").join(away, ["copy", "pivot"])
-    known = known.join(classes.withColumnRenamed("id", "copy"), "copy", "left").withColumn("class", F.coalesce("component", "copy"))
+    known = checkpointed(known.join(classes.withColumnRenamed("id", "copy"), "copy", "left").withColumn("class", F.coalesce("component", "copy")).drop("pivot", "component"))
     far = F.col("distance") > furthest
     count = lambda which: F.ceil(F.count_if(which) / PART).cast("int")
     bands = known.groupBy("band", "mark").agg(

@@ -4,7 +4,7 @@ Every round rewires each link to a smaller member of its component. The large st
 neighbours to its smallest neighbour; the small step does the same for the smaller ones. Components turn into
 stars around their smallest member in a number of rounds that grows with the logarithm of their size, however
 their members are numbered. A round is a few grouped minima and joins, and the number of links never grows. Each round's links are
-checkpointed, so a lost executor costs that round at most. Rounds end when nothing changes.
+checkpointed, so a lost executor costs that round at most. Rounds end when only such stars are left.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from hirestack.session import checkpointed
 
 
-def _mark(links: DataFrame) -> tuple:
-    """Number and combined hash of the links; equal for equal sets."""
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+def _only_stars(links: DataFrame) -> bool:
+    """Whether each node has either one smaller neighbour, which has none itself, or larger ones only."""
+    ends = F.array(F.struct(F.col("high").alias("node"), "low"), F.struct(F.col("low").alias("node"), F.lit(None).alias("low")))
+    nodes = links.select(F.inline(ends)).groupBy("node").agg(F.min("low").alias("least"), F.max("low").alias("most"), F.count_if(F.isnull("low")).alias("larger"))
+    return nodes.where("least != most OR least IS NOT NULL AND larger > 0").isEmpty()
 
 
 def linked_components(links: DataFrame) -> DataFrame:
@@ -27,17 +29,13 @@ def linked_components(links: DataFrame) -> DataFrame:
     """
     links = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("a IS NOT NULL AND b IS NOT NULL AND high != low")
     links = checkpointed(links.distinct())
-    mark = _mark(links)
-    while mark[0]:
+    while not _only_stars(links):
         to_low = links.groupBy("high").agg(F.min("low").alias("target"))
         large = links.join(to_low.withColumnRenamed("high", "low"), "low", "left").select("high", F.coalesce("target", "low").alias("low"))
         large = large.union(to_low.select("high", F.col("target").alias("low"))).distinct()
         least = large.groupBy("high").agg(F.min("low").alias("target"))
-        small = large.join(least, "high").where("low != target").select(F.col("low").alias("high"), F.col("target").alias("low"))
-        links = checkpointed(small.union(least.select("high", F.col("target").alias("low"))).distinct())
-        before, mark = mark, _mark(links)
-        if mark == before:
-            break
+        both = F.array(F.struct("high", F.col("target").alias("low")), F.struct(F.col("low").alias("high"), F.col("target").alias("low")))
+        links = checkpointed(large.join(least, "high").select(F.inline(both)).where("high != low").distinct())
     stars = links.select(F.col("high").alias("id"), F.col("low").alias("component"))
     return stars.union(links.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct())
 

@@ -12,12 +12,13 @@ from __future__ import annotations
 import os
 import zlib
 from codecs import charmap_decode
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestack.llm.pieces import PieceEncoder
@@ -47,15 +48,22 @@ def pack_block(ids: np.ndarray, fit_share: float = FIT_SHARE) -> bytes:
     return b"".join((head.tobytes(), np.packbits(bits, bitorder="little").tobytes(), at.astype("<u2").tobytes(), high[at].astype("<u4").tobytes()))
 
 
+@lru_cache(33)
+def _places(width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The byte in which each id of a block begins, and its first bit there."""
+    bits = np.arange(BLOCK) * width
+    return bits >> 3, (bits & 7).astype(np.uint64)
+
+
 def unpack_block(data: bytes, start: int = 0) -> np.ndarray:
     """The ids of the block that begins at byte ``start``."""
     head = np.frombuffer(data, _HEAD, 1, start)[0]
     count, width, exceptions = int(head["count"]), int(head["width"]), int(head["exceptions"])
     at = start + _HEAD.itemsize
     size = (count * width + 7) // 8
-    bits = np.zeros((count, 16 if width <= 16 else 32), np.uint8)
-    bits[:, :width] = np.unpackbits(np.frombuffer(data, np.uint8, size, at), count=count * width, bitorder="little").reshape(count, width)
-    ids = np.packbits(bits, axis=1, bitorder="little").view(f"<u{bits.shape[1] // 8}").ravel().astype(np.uint32)
+    begins, shifts = _places(width)
+    windows = np.ndarray(size + 1, "<u8", data[at : at + size] + bytes(8), strides=(1,))  # the 8 bytes from each byte on
+    ids = (windows[begins[:count]] >> shifts[:count] & np.uint64((1 << width) - 1)).astype(np.uint32)
     places = np.frombuffer(data, "<u2", exceptions, at + size)
     high = np.frombuffer(data, "<u4", exceptions, at + size + 2 * exceptions)
     ids[places] |= (high.astype(np.uint64) << np.uint64(width)).astype(np.uint32)
@@ -126,9 +134,11 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int =
     ordered.mapInArrow(segments, SEGMENTS).write.option("compression", "none").parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+def read_tokens(spark: SparkSession, path: str, digest: Callable[[np.ndarray], int] | None = None) -> DataFrame:
     """(doc_id, start, ids) of a folder written by :func:`write_tokens`; start counts the ids before the document.
 
+    With ``digest``, a column of that name has its value for each document's ids. It is taken where they are unpacked: a function of the
+    column would need a second Python worker for each task, and each worker that encodes later keeps an encoder of its own.
     The lengths of the written parts, one row a part, are summed up on the driver to place each part.
     """
     stored = spark.read.schema(SEGMENTS).parquet(path)
@@ -143,22 +153,18 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 part, first, keys, lengths, starts, blocks = (batch.column(n)[i].as_py() for n in ("part", "first", "keys", "lengths", "block_starts", "blocks"))
                 ids = unpack_ids(starts, blocks).astype(np.int32)
                 ends = np.cumsum([0, *lengths])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, pa.int64()), pa.array(begins[part] + first + ends[:-1], pa.int64()), list_array([ids[a:b] for a, b in zip(ends, ends[1:])], pa.int32())],
-                    ["doc_id", "start", "ids"],
-                )
-
-    return stored.drop("segment").mapInArrow(documents, "doc_id long, start long, ids array<int>")
-
+                texts = [ids[a:b] for a, b in zip(ends, ends[1:])]
+                columns = {"doc_id": pa.array(keys, pa.int64()), "start": pa.array(begins[part] + first + ends[:-1], pa.int64()), "ids": list_array(texts, pa.int32())}
+                if digest:
+                    columns["digest"] = pa.array(map(digest, texts), pa.int64())
+                yield pa.RecordBatch.from_pydict(columns)
 
-def ids_crc32(ids: Column) -> Column:
-    """Unsigned CRC-32 of array<int> ids as little-endian 32-bit integers."""
+    return stored.drop("segment").mapInArrow(documents, "doc_id long, start long, ids array<int>" + (", digest long" if digest else ""))
 
-    @F.arrow_udf("long")
-    def checksum(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(np.asarray(x.values).astype("<u4").tobytes()) for x in ids], pa.int64())
 
-    return checksum(ids)
+def ids_crc32(ids: np.ndarray) -> int:
+    """Unsigned CRC-32 of ids as little-endian 32-bit integers."""
+    return zlib.crc32(ids.astype("<u4").tobytes())
 
 
 def token_files_round_trip(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -167,4 +173,4 @@ def token_files_round_trip(spark: SparkSession, source: str, tokenizer_file: str
         tokenizer = file.read()
     path = fresh_dir(spark, "token-files") + "/tokens"
     write_tokens(spark.read.parquet(f"{source}/documents.parquet"), path, tokenizer)
-    return read_tokens(spark, path).select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), ids_crc32(F.col("ids")).alias("ids_crc32"))
+    return read_tokens(spark, path, ids_crc32).select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), F.col("digest").alias("ids_crc32"))

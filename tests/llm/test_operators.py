@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -113,6 +114,14 @@ def test_token_files_keep_every_id(spark, odd, nothing, tmp_path):
     assert token_blocks.read_tokens(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_token_checksums_need_one_python_worker_a_task(spark, odd, tmp_path):
+    odd.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = token_blocks.token_files_round_trip(spark, str(tmp_path))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
+    assert {r.ids_crc32 for r in rows.where("doc_id = 1").collect()} == {zlib.crc32((2).to_bytes(4, "little"))}
+
+
 def test_language_of_held_out_documents(spark, odd, nothing, sf_dir):
     rows = language.document_languages(spark, sf_dir).join(spark.read.parquet(f"{sf_dir}/documents.parquet"), "doc_id").where("held_out AND lang_pred != 'und'")
     assert rows.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
